@@ -34,10 +34,11 @@ EPOCH = "event_epoch"
 HOUR = 3600
 DAY = 86400
 
-# Relative rank accuracy of the approximate median of earlier amounts: the
-# value returned is an earlier amount whose rank is within k / accuracy of the
-# lower middle, so it is exact while a customer has fewer than this many rows.
-MEDIAN_ACCURACY = 1000
+# Accuracy of the approximate median of earlier amounts.  Spark's quantile
+# summary keeps the rank error within k / accuracy, and in practice is exact
+# for about accuracy / 2 earlier rows; 10,000 keeps the median exact up to a
+# few thousand earlier rows and within k / 1,000 ranks beyond.
+MEDIAN_ACCURACY = 10_000
 
 # Earlier rows needed before an amount is compared with its history.
 MIN_HISTORY = 3

@@ -41,6 +41,16 @@ def workspace_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the workspace's checkpoint folder and return a
+    DataFrame reading it back, so later jobs do not recompute its plan.
+
+    A reliable checkpoint survives the loss of executors, unlike a local one.
+    """
+    workspace_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def load_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
