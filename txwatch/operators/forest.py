@@ -14,8 +14,11 @@ the rows themselves are never shuffled.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,13 @@ SCORE_SCHEMA = "transaction_id string, anomaly_score_raw double"
 MAX_BROADCAST_NODES = 2_000_000
 
 
+def ship_to_executors() -> None:
+    """Send this module and its arithmetic helpers with each task by value,
+    so executors need not have the package installed."""
+    for name in (__name__, "txwatch.functions.forest_math"):
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def finite_or_zero(c: Column) -> Column:
     """The value as a double, with null, NaN and infinities replaced by 0.0."""
     d = c.cast("double")
@@ -100,7 +110,7 @@ def training_sample(matrix: DataFrame, n_trees: int = N_TREES, sample_size: int
     numbered = picked.withColumn("_pos", (F.row_number().over(Window.orderBy("_h", id_col)) - 1).cast("long"))
     spark = matrix.sparkSession
     slots = spark.range(n_trees * psi).select(
-        (F.col("id") // psi).cast("int").alias("tree_id"),
+        F.floor(F.col("id") / F.lit(psi)).cast("int").alias("tree_id"),
         (F.col("id") % psi).cast("int").alias("slot"),
         (F.col("id") % m).alias("_pos"),
     )
@@ -113,6 +123,7 @@ def fit_isolation_forest(matrix: DataFrame, cols=FEATURE_COLUMNS, id_col: str =
     """Grow the forest; one row per node in heap numbering (root 0, children
     2n+1 and 2n+2).  Labels are never read."""
     cols = list(cols)
+    ship_to_executors()
     assigned, psi = training_sample(matrix.select(id_col, *cols), n_trees, sample_size, seed, id_col, n_rows)
     limit = max_depth(psi)
 
@@ -167,6 +178,7 @@ def score_with_forest(matrix: DataFrame, nodes: DataFrame, cols=FEATURE_COLUMNS,
                       id_col: str = "transaction_id") -> DataFrame:
     """``transaction_id, anomaly_score_raw``: 2^(-mean path length / c(psi))."""
     cols = list(cols)
+    ship_to_executors()
     spark = matrix.sparkSession
     forest = _forest_arrays(nodes)
     shared = spark.sparkContext.broadcast(forest)

@@ -96,11 +96,14 @@ def above_quantile(below: Column, n: Column, contamination: float) -> Column:
 
     For sorted values x0..x(n-1) and p = (n-1)(1-c), a value v is above the
     interpolated quantile exactly when more than p values lie strictly below
-    it; p is computed in decimal arithmetic so no rounding moves the cut.
+    it.  With 1 - c = K / D as a fraction of integers the test is
+    below x D > (n - 1) x K, in exact integer arithmetic.
     """
     keep = Decimal(1) - Decimal(str(contamination))
-    cut = (n - F.lit(1)).cast("decimal(38,0)") * F.lit(keep)
-    return F.when(below.cast("decimal(38,0)") > cut, F.lit(1)).otherwise(F.lit(0)).cast("long")
+    num, den = keep.as_integer_ratio()
+    if den > 10**6:
+        raise ValueError(f"contamination {contamination} has too many decimal places")
+    return F.when(below * F.lit(den) > (n - F.lit(1)) * F.lit(num), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
 def above_cutoff(score: Column, cutoff: float) -> Column:
