@@ -49,15 +49,16 @@ def malformed_lines(landed: DataFrame) -> DataFrame:
     )
 
 
-_KINDS = F.expr(
-    """CASE
+def _value_kind():
+    return F.expr(
+        """CASE
          WHEN _type = 'STRING' THEN 'string'
          WHEN _type = 'BOOLEAN' THEN 'boolean'
          WHEN _type = 'VOID' THEN 'null'
          WHEN _type LIKE 'OBJECT%' THEN 'object'
          WHEN _type LIKE 'ARRAY%' THEN 'array'
          ELSE 'number' END"""
-)
+    )
 
 
 def json_field_inventory(landed: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def json_field_inventory(landed: DataFrame) -> DataFrame:
     typed = fields.filter(F.col("key").isNotNull()).select(
         "file_path", F.col("key").alias("field"), F.schema_of_variant("value").alias("_type")
     )
-    return typed.select("file_path", "field", _KINDS.alias("kind")).groupBy("field", "kind").agg(
+    return typed.select("file_path", "field", _value_kind().alias("kind")).groupBy("field", "kind").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("file_path").alias("files")
     )
 

@@ -33,9 +33,17 @@ def _bucket_count(df: DataFrame) -> int:
     return max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions)
 
 
+def _quantiles(df: DataFrame, value: str, probs: list[float], relative_error: float) -> list[float]:
+    """Approximate quantiles of a column from one aggregation job (partial
+    aggregation on every task, a small merge on the driver)."""
+    accuracy = int(round(1 / relative_error))
+    row = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, accuracy).alias("q")).first()
+    return [float(x) for x in (row["q"] or [])]
+
+
 def _splits(df: DataFrame, value: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
-    points = df.select(F.col(value).cast("double").alias(value)).approxQuantile(value, probs, SPLIT_RELATIVE_ERROR)
+    points = _quantiles(df, value, probs, SPLIT_RELATIVE_ERROR)
     inner = sorted({p for p in points if p == p and p not in (float("inf"), float("-inf"))})
     return [float("-inf"), *inner, float("inf")]
 
@@ -121,7 +129,7 @@ def approximate_percentile_risk(df: DataFrame, value: str, grid_size: int = 1000
     100 x (1 / grid_size + relative_error) points.
     """
     probs = [(i + 0.5) / grid_size for i in range(grid_size)]
-    grid = df.select(F.col(value).cast("double").alias(value)).approxQuantile(value, probs, relative_error)
+    grid = _quantiles(df, value, probs, relative_error)
     arr = F.array(*[F.lit(float(g)) for g in grid])
     v = F.col(value).cast("double")
     lower = F.size(F.filter(arr, lambda g: g < v))
