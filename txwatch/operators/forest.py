@@ -148,10 +148,18 @@ def _forest_arrays(nodes: DataFrame) -> dict:
     length = np.zeros((len(trees), width), dtype=np.int64)
     t = pdf["tree_id"].map(tree_index).to_numpy()
     nid = pdf["node_id"].to_numpy(dtype=np.int64)
-    inner = pdf["feature"].notna().to_numpy()
+    present = set(zip(t.tolist(), nid.tolist()))
+    has_children = np.array([(a, 2 * b + 1) in present and (a, 2 * b + 2) in present for a, b in zip(t, nid)], dtype=bool)
+    inner = (pdf["feature"].notna() & pdf["threshold"].notna()).to_numpy() & has_children
     feature[t[inner], nid[inner]] = pdf.loc[inner, "feature"].astype("int64").to_numpy()
     threshold[t[inner], nid[inner]] = pdf.loc[inner, "threshold"].astype("float64").to_numpy()
-    length[t[~inner], nid[~inner]] = pdf.loc[~inner, "path_length"].astype("int64").to_numpy()
+    # A leaf without a stored path length gets depth + c(n_samples), its depth
+    # being known from the heap number.
+    depth_of = np.floor(np.log2(nid + 1)).astype(np.int64)
+    derived = [int(round((d + average_path_length(int(n))) * PATH_UNITS)) for d, n in zip(depth_of, pdf["n_samples"])]
+    stored = pdf["path_length"].astype("float64").to_numpy()
+    leaf_length = np.where(np.isnan(stored), np.array(derived, dtype=np.float64), stored).astype(np.int64)
+    length[t[~inner], nid[~inner]] = leaf_length[~inner]
     roots = pdf[pdf["node_id"] == 0]["n_samples"]
     psi = int(roots.max())
     depth = int(np.floor(np.log2(width))) if width > 1 else 0
