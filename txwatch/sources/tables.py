@@ -12,32 +12,28 @@ and readers never see a half-written folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_MASTERS = ("local",)
-
 
 def workspace_dir(spark: SparkSession) -> str:
     """Shared folder for tables, stream checkpoints and lineage cuts.
 
     Reads ``spark.checkpoint.dir``.  A local session without it gets a fresh
-    temporary folder (and the setting is filled in); a cluster session without
-    it is an error, because executors could not share a machine-local path.
+    temporary folder; a cluster session without it is an error, because
+    executors could not share a machine-local path.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith(_LOCAL_MASTERS):
+        if not re.match(r"local(\[|$)", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running txwatch jobs")
         base = tempfile.mkdtemp(prefix="txwatch-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
