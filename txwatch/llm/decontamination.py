@@ -24,6 +24,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -203,23 +204,26 @@ def leaked_passages(text: Column, benchmark: DataFrame, item_col: str = "item_id
     blocks = 1 + size // BLOCK_CHARS
     item = StructField("item_id", benchmark.schema[item_col].dataType)
     found = ArrayType(StructType([item, *(StructField(c, IntegerType()) for c in ("start_word", "end_word", "edits"))]))
-    arrow = to_arrow_type(found)
+    context = benchmark.sparkSession.sparkContext
     part = F.pmod(F.xxhash64(item_text_col), F.lit(blocks))
     out = []
     for block in range(blocks):
         rows = benchmark.filter(part == block).select(item_col, item_text_col).distinct().sort(item_text_col, item_col).collect()
-        names = [r[0] for r in rows]
-        index = benchmark.sparkSession.sparkContext.broadcast(
-            PassageIndex([r[1] for r in rows], max_edit_share, target_recall))
+        index = PassageIndex([r[1] for r in rows], max_edit_share, target_recall)
+        out.append(_searcher(context.broadcast((index, [r[0] for r in rows])), found)(text))
+    return F.concat(*out) if blocks > 1 else out[0]
 
-        @F.arrow_udf(found)
-        def search(texts: pa.Array, index=index, names=names) -> pa.Array:
-            keys = ("item_id", "start_word", "end_word", "edits")
-            return pa.array([[dict(zip(keys, (names[m[0]], *m[1:]))) for m in ms] for ms in
-                             index.value.search(texts.to_pylist())], arrow)
 
-        out.append(search(text))
-    return F.concat(*out) if blocks > 1 else out[0]
+def _searcher(shared: Broadcast, found: ArrayType):
+    arrow = to_arrow_type(found)
+
+    @F.arrow_udf(found)
+    def search(texts: pa.Array) -> pa.Array:
+        index, ids = shared.value
+        return pa.array([[{"item_id": ids[item], "start_word": start, "end_word": end, "edits": edits}
+                          for item, start, end, edits in passages] for passages in index.search(texts.to_pylist())], arrow)
+
+    return search
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
