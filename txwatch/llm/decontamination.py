@@ -223,7 +223,8 @@ def _searcher(shared: Broadcast, found: ArrayType):
         return pa.array([[{"item_id": ids[item], "start_word": start, "end_word": end, "edits": edits}
                           for item, start, end, edits in passages] for passages in index.search(texts.to_pylist())], arrow)
 
-    return search
+    # Spark runs a deterministic function again for each filter on its result.
+    return search.asNondeterministic()
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,10 +135,11 @@ def predicted_language(spark: SparkSession, text: Column, model: KernelModel) ->
                 scores += np.clip(rows.max(axis=1), 0, 1).tolist()
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
+    # Spark runs a deterministic function again for each filter on its result.
     none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not model.languages:
         return none
-    return F.when(F.coalesce(text, F.lit("")).rlike(r"\p{L}"), predict(text)).otherwise(none)
+    return F.when(F.coalesce(text, F.lit("")).rlike(r"\p{L}"), predict.asNondeterministic()(text)).otherwise(none)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
