@@ -103,8 +103,10 @@ def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
     shards = F.ceil(F.sum("slots").over(Window.partitionBy(F.lit(0))) / shard_blocks)
     ranges = plan.withColumn("shards", shards).filter("slots > 0").withColumn(
         "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SLOTS_PER_ROW).cast("long"))))
+    # Spark would otherwise judge the slots by the few rows that they unfold from.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = (
-        ranges.repartition("number", "first")
+        ranges.repartition(tasks, "number", "first")
         .withColumn("slot", F.explode(F.sequence("first", F.least(F.col("first") + _SLOTS_PER_ROW, F.col("slots")) - 1)))
         .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "number", "slot"), F.col("shards")))
         .withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
@@ -138,7 +140,7 @@ def taken_ranges(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     pieces = word_positions(sizes).filter("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
     at = F.col("block") * block_words - F.col("start")
-    return pieces.join(mix_slots(targets, block_words), ["number", "block"]).select(
+    return pieces.join(mix_slots(targets, block_words).hint("merge"), ["number", "block"]).select(
         "row", "shard", "pass", F.greatest(at, F.lit(0)).alias("from"), F.least(at + F.col("words"), F.col("size")).alias("to")
     ).filter(F.col("from") < F.col("to"))
 
