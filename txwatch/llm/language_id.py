@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txwatch.llm.common import broadcast_if_small, stored
 from txwatch.sources.tables import load_input
 
 #: Labelled texts per language that the model is fitted on, and those among them used as landmarks.
@@ -95,7 +96,7 @@ def training_sample(docs: DataFrame, usable: Column, id_col: str, text_col: str,
     """
     labelled = docs.filter(usable & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.lit("sample")).alias("draw"))
-    counts = docs.filter(usable & F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).count()
+    counts = stored(docs.filter(usable & F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).count(), "language-counts")
     drawn = F.pmod("draw", F.lit(1 << 30)) < F.lit(4 * per_language) / F.col("count") * (1 << 30)
     order = Window.partitionBy("lang").orderBy("draw", F.xxhash64("text"))
 
@@ -103,7 +104,7 @@ def training_sample(docs: DataFrame, usable: Column, id_col: str, text_col: str,
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([np.packbits(gram_presence(t)).tobytes() for t in texts.to_pylist()], pa.binary())
 
-    return (labelled.join(counts, "lang").filter(drawn).withColumn("place", F.row_number().over(order))
+    return (labelled.join(broadcast_if_small(counts), "lang").filter(drawn).withColumn("place", F.row_number().over(order))
             .filter(F.col("place") <= per_language).sort("lang", "place").select("lang", packed("text").alias("grams")))
 
 
