@@ -1,23 +1,65 @@
-from txwatch.sources.landing import landed_records
+import os
 
-# Made-up landed lines: an object with a number written with a trailing zero,
-# an array, a truncated object, a blank line and an object missing fields.
+from txwatch.operators.quality import json_field_inventory, malformed_lines
+from txwatch.sources.landing import landed_records, load_landed_files, read_bronze
+
+# Made-up landed lines and the (transaction_id, customer_id, amount_eur) expected
+# of each; None where the line is no JSON object, "blank" where it gives no row.
 LINES = [
-    '{"transaction_id": "TX1", "amount_eur": 125.40, "country": "ee", "memo": "x, \\"amount_eur\\": 9", "extra": 1}',
-    '[{"transaction_id": "TX2"}]',
-    '{"transaction_id": "TX3", "amo',
-    "   ",
-    '{"customer_id": "C9", "amount_eur": "12.00", "currency": null}',
+    ('{"transaction_id": "TX1", "amount_eur": 125.40, "memo": "x, \\"amount_eur\\": 9"}', ("TX1", None, "125.40")),
+    ('[{"transaction_id": "TX2"}]', None),
+    ('{"transaction_id": "TX3", "amo', None),
+    ("   ", "blank"),
+    ('{"customer_id": "C9", "amount_eur": "12.00", "currency": null}', (None, "C9", "12.00")),
+    ('{"amount_eur": "10.00", "device": {"amount_eur": 5, "customer_id": "D"}}', (None, None, "10.00")),
+    ('{"transaction_id": "TX4"} trailing', None),
+    ('{"transaction_id": "TX5"}] {}', None),
+    ('{"transaction_id": "TX6"},0] x', None),
+    ("{'transaction_id': 'TX7'}", None),
+    ('{"transaction_id": "it\'s", "amount_eur": -1.50e3}', ("it's", None, "-1.50e3")),
+    ('{"transaction_id": "a", "transaction_id": "b", "amount_eur": 1}', ("b", None, "1")),
+    ('{"memo": "' + "long text " * 50_000 + '", "amount_eur": 7.0}', (None, None, "7.0")),
 ]
 
 
 def test_fields_keep_text_as_written(spark):
-    lines = spark.createDataFrame([(v, "file:/land/root/a/b.json") for v in LINES], "value string, file_path string")
+    lines = spark.createDataFrame([(v, "file:/land/root/a/b.json") for v, _ in LINES], "value string, file_path string")
     rows = landed_records(lines, "/land/root", "/mnt/").collect()
-    assert len(rows) == 4
     assert {r.source_file for r in rows} == {"/mnt/a/b.json"}
-    first, array, truncated, partial = rows
-    assert (first.transaction_id, first.amount_eur, first.country) == ("TX1", "125.40", "ee")
-    assert all(v is None for v in list(array.asDict().values())[1:])
-    assert all(v is None for v in list(truncated.asDict().values())[1:])
-    assert (partial.customer_id, partial.amount_eur, partial.currency, partial.transaction_id) == ("C9", "12.00", None, None)
+    expected = [e or (None, None, None) for _, e in LINES if e != "blank"]
+    assert [(r.transaction_id, r.customer_id, r.amount_eur) for r in rows] == expected
+
+
+def test_audits_accept_only_whole_objects(spark):
+    landed = spark.createDataFrame([("f", i, v) for i, (v, _) in enumerate(LINES)],
+                                   "file_path string, line_no int, body string")
+    found = {r.line_no: r.problem for r in malformed_lines(landed).collect()}
+    assert found == {i: e or "not_object" for i, (_, e) in enumerate(LINES) if e in (None, "blank")}
+    kinds = {(r.field, r.kind): (r.lines, r.files) for r in json_field_inventory(landed).collect()}
+    assert kinds == {
+        ("transaction_id", "string"): (3, 1), ("amount_eur", "number"): (4, 1), ("amount_eur", "string"): (2, 1),
+        ("memo", "string"): (2, 1), ("customer_id", "string"): (1, 1), ("currency", "null"): (1, 1),
+        ("device", "object"): (1, 1),
+    }
+
+
+def test_late_files_load_once_under_their_own_names(spark, tmp_path):
+    root, bronze, checkpoint = (str(tmp_path / d) for d in ("landing", "bronze", "checkpoint"))
+    os.makedirs(root)
+
+    def land(name: str, days_old: int) -> None:
+        path = os.path.join(root, name)
+        with open(path, "w", encoding="utf-8") as out:
+            out.write('{"transaction_id": "%s"}\n' % name)
+        when = 1_700_000_000 - days_old * 86_400
+        os.utime(path, (when, when))
+
+    def names() -> list[str]:
+        load_landed_files(spark, root, bronze, checkpoint, "/mnt/")
+        return sorted(r.source_file for r in read_bronze(spark, bronze).collect())
+
+    land("new one.json", 0)
+    assert names() == ["/mnt/new one.json"]
+    land("a+b%20.json", 400)
+    assert names() == ["/mnt/a+b%20.json", "/mnt/new one.json"]
+    assert names() == ["/mnt/a+b%20.json", "/mnt/new one.json"]

@@ -2,10 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from txwatch.operators import alerts, evaluation
+from txwatch.operators import alerts, evaluation, reports
 from txwatch.operators.ranking import value_ranks
 from txwatch.plans import evaluation as eval_jobs
-from txwatch.plans import queue, scores
+from txwatch.plans import features, queue, scores
 
 # id, raw score, label, expected risk, flags at contamination 0.25 and 0.375 and at the 0.5 cut-off.
 SCORES = [
@@ -82,3 +82,19 @@ def test_approx_risk_is_close_and_monotone(spark, sf_small):
     assert (joined.ml_risk_score - joined.approx_risk_score).abs().max() <= 0.5
     ordered = joined.sort_values("anomaly_score_raw")
     assert ordered.approx_risk_score.is_monotonic_increasing
+
+
+def test_an_empty_scoring_run_gives_an_empty_queue_and_null_figures(spark):
+    scored = spark.createDataFrame([], "transaction_id string, anomaly_score_raw double")
+    ranked = alerts.with_risk_and_flag(scored)
+    assert ranked.count() == 0
+    kpis = reports.queue_kpis(alerts.with_queue_rank(alerts.filter_outliers(ranked))).first()
+    assert tuple(kpis) == (0, None, None)
+
+
+def test_reports_without_features_do_not_compute_the_median(spark, sf_small, capsys):
+    queries = [features.features(spark, sf_small).select("transaction_id", "generated_scenario"),
+               features.features(spark, sf_small).select("transaction_id", "customer_id", "amount_eur", "country")]
+    for query in queries:
+        query.explain()
+        assert "percentile_approx" not in capsys.readouterr().out

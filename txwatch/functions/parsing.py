@@ -17,6 +17,8 @@ _OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 # A plain decimal number, optionally signed, optionally with an exponent.
 AMOUNT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# A JSON string with its quotes; possessive, so long strings need no stack.
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _SPECIAL_AMOUNTS = ("NaN", "Infinity", "+Infinity", "-Infinity")
 
 
@@ -55,9 +57,30 @@ def epoch_seconds(c: Column | str) -> Column:
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or
-    truncated text)."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when the whole text is one JSON object (not an array, a scalar,
+    truncated text, or an object followed by anything but white space).
+
+    Spark's JSON functions stop at the end of the first value and accept
+    single quotes.  So the text must also be the only element of an array and
+    the first of two in another, which no text with something behind its
+    object can be at once, and no single quote may stand outside its strings.
+    """
+    text = _col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    first = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    outside = F.regexp_replace(text, JSON_STRING, "")
+    whole = F.json_object_keys(text).isNotNull() & alone & first & ~outside.contains("'")
+    return F.coalesce(whole, F.lit(False))
+
+
+def quote_json_numbers(c: Column | str) -> Column:
+    """JSON text with every number that is a field's value turned into a
+    string of the same characters, so that parsing keeps ``125.40`` as written.
+
+    Strings are matched whole, so digits inside them stay as they are.
+    """
+    field_with_number = r'((")[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+    return F.regexp_replace(_col(c), f"{field_with_number}|({JSON_STRING})", "$1$2$3$2$4")
 
 
 def utc_date(c: Column | str) -> Column:

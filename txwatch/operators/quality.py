@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions.columns import TRANSACTION_FIELDS
@@ -49,26 +49,23 @@ def malformed_lines(landed: DataFrame) -> DataFrame:
     )
 
 
-def _value_kind():
-    return F.expr(
-        """CASE
-         WHEN _type = 'STRING' THEN 'string'
-         WHEN _type = 'BOOLEAN' THEN 'boolean'
-         WHEN _type = 'VOID' THEN 'null'
-         WHEN _type LIKE 'OBJECT%' THEN 'object'
-         WHEN _type LIKE 'ARRAY%' THEN 'array'
-         ELSE 'number' END"""
-    )
+def _value_kind(value: Column) -> Column:
+    """The kind of a JSON value: string, number, boolean, null, object or array."""
+    found = F.schema_of_variant(value)
+    kinds = F.when(found == "STRING", "string").when(found == "BOOLEAN", "boolean").when(found == "VOID", "null")
+    return kinds.when(found.startswith("OBJECT"), "object").when(found.startswith("ARRAY"), "array").otherwise("number")
 
 
 def json_field_inventory(landed: DataFrame) -> DataFrame:
-    """Per top-level field and value kind: lines and files carrying it."""
-    objects = landed.filter(is_json_object("body")).select("file_path", F.try_parse_json("body").alias("_v"))
-    fields = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("_v").outer()))
-    typed = fields.filter(F.col("key").isNotNull()).select(
-        "file_path", F.col("key").alias("field"), F.schema_of_variant("value").alias("_type")
-    )
-    return typed.select("file_path", "field", _value_kind().alias("kind")).groupBy("field", "kind").agg(
+    """Per top-level field and value kind: lines and files carrying it.
+
+    A line that repeats a field counts once for each kind that the field has.
+    """
+    objects = landed.filter(is_json_object("body"))
+    entries = F.map_entries(F.from_json("body", "map<string,variant>"))
+    fields = F.array_distinct(F.transform(
+        entries, lambda e: F.struct(e["key"].alias("field"), _value_kind(e["value"]).alias("kind"))))
+    return objects.select("file_path", F.inline(fields)).groupBy("field", "kind").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("file_path").alias("files")
     )
 

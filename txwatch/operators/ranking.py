@@ -56,11 +56,14 @@ def value_ranks(df: DataFrame, value: str, buckets: int | None = None) -> DataFr
     buckets = buckets or _bucket_count(df)
     distinct = df.groupBy(value).agg(F.count(F.lit(1)).alias("ties"))
     splits = _splits(df, value, buckets)
-    bucketed = (
-        Bucketizer(splits=splits, inputCol="_v", outputCol="_bucket", handleInvalid="keep")
-        .transform(distinct.withColumn("_v", F.col(value).cast("double")))
-        .drop("_v")
-    )
+    if len(splits) == 2:  # no finite value to cut at: the table is empty or nearly so
+        bucketed = distinct.withColumn("_bucket", F.lit(0.0))
+    else:
+        bucketed = (
+            Bucketizer(splits=splits, inputCol="_v", outputCol="_bucket", handleInvalid="keep")
+            .transform(distinct.withColumn("_v", F.col(value).cast("double")))
+            .drop("_v")
+        )
     totals = bucketed.groupBy("_bucket").agg(F.sum("ties").alias("_bucket_rows"))
     # The bucket table has at most len(splits) rows, so ordering it in one
     # task and broadcasting it are both bounded.
@@ -109,9 +112,10 @@ def above_quantile(below: Column, n: Column, contamination: float) -> Column:
     """
     keep = Decimal(1) - Decimal(str(contamination))
     num, den = keep.as_integer_ratio()
-    if den > 10**6:
-        raise ValueError(f"contamination {contamination} has too many decimal places")
-    return F.when(below * F.lit(den) > (n - F.lit(1)) * F.lit(num), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    whole = "decimal(19,0)"
+    left = below.cast(whole) * F.lit(Decimal(den)).cast(whole)
+    right = (n - F.lit(1)).cast(whole) * F.lit(Decimal(num)).cast(whole)
+    return F.when(left > right, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
 def above_cutoff(score: Column, cutoff: float) -> Column:

@@ -20,12 +20,17 @@ SWEEP = (0.005, 0.01, 0.02, 0.03, 0.05, 0.1)
 VERSIONS = ("iforest-300t-v1", "iforest-300t-v2")
 
 
+def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored set with its labels, without the features."""
+    return ranked_scored_set(spark, data_dir, columns=["generated_scenario"])
+
+
 def binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.binary_labels(ranked_scored_set(spark, data_dir))
+    return evaluation.binary_labels(labelled_scores(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.confusion_matrix(evaluation.binary_labels(ranked_scored_set(spark, data_dir)))
+    return evaluation.confusion_matrix(evaluation.binary_labels(labelled_scores(spark, data_dir)))
 
 
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,19 +39,19 @@ def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = [("0.03", evaluation.contamination_flag(0.03)), ("auto", evaluation.cutoff_flag(0.5))]
-    out = evaluation.threshold_settings(ranked_scored_set(spark, data_dir), settings)
+    out = evaluation.threshold_settings(labelled_scores(spark, data_dir), settings)
     return out.select("setting", "alerts", "tp", "fp", "fn", "tn", "precision", "recall")
 
 
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = [(str(c), evaluation.contamination_flag(c)) for c in SWEEP]
-    out = evaluation.threshold_settings(ranked_scored_set(spark, data_dir), settings)
+    out = evaluation.threshold_settings(labelled_scores(spark, data_dir), settings)
     return out.select(F.col("setting").cast("double").alias("contamination"), "alerts", "tp", "fp", "fn",
                       "precision", "recall")
 
 
 def detection_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = ranked_scored_set(spark, data_dir)
+    ranked = labelled_scores(spark, data_dir)
     return ranked.groupBy("generated_scenario").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(F.col(alerts.FLAG) == 1).cast("long").alias("flagged"),
@@ -98,7 +103,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (and flagged rows) at each stage from bronze to the queue."""
     raw = bronze(spark, data_dir)
     valid = cleaning.filter_valid(cleaning.cast_transactions(raw))
-    ranked = ranked_scored_set(spark, data_dir)
+    ranked = labelled_scores(spark, data_dir)
     stages = [
         ("bronze", profiling.row_counts(raw)),
         ("valid", profiling.row_counts(valid)),

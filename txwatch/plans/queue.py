@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txwatch.functions.columns import FEATURE_TABLE_COLUMNS
 from txwatch.functions.parsing import utc_date
 from txwatch.operators import alerts, reports
 from txwatch.plans.features import FEATURES_SQL, features
@@ -18,14 +19,18 @@ FILTER_TYPES = ("CARD_PAYMENT", "ONLINE_PURCHASE")
 
 
 def ranked_scored_set(spark: SparkSession, data_dir: str, version: str = alerts.DEFAULT_VERSION,
-                      contamination: float = alerts.CONTAMINATION) -> DataFrame:
+                      contamination: float = alerts.CONTAMINATION, columns=FEATURE_TABLE_COLUMNS) -> DataFrame:
     """Feature rows scored in the run, with risk, flag and rank helpers.
 
+    ``columns`` names the feature-table columns that the caller reads, beside
+    the id: only the features among them are computed.
+
     The scored set is checkpointed once: ranking starts with a small job over
     it, and the queue and reports then read the stored rows rather than
     recomputing the features.
     """
-    scored = alerts.scored_set(features(spark, data_dir), run_scores(spark, data_dir, version))
+    wanted = features(spark, data_dir).select("transaction_id", *[c for c in columns if c != "transaction_id"])
+    scored = alerts.scored_set(wanted, run_scores(spark, data_dir, version))
     return alerts.with_risk_and_flag(cut_lineage(scored), contamination)
 
 
@@ -38,13 +43,17 @@ def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = alerts.filter_outliers(ranked_scored_set(spark, data_dir))
+    out = alerts.filter_outliers(ranked_scored_set(spark, data_dir, columns=()))
     return out.select("transaction_id", alerts.RISK, alerts.SCORE, alerts.FLAG)
 
 
 def rank_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    queue = alerts.with_queue_rank(alerts.filter_outliers(ranked_scored_set(spark, data_dir)))
-    return queue.select(alerts.RANK, "transaction_id", alerts.RISK, alerts.SCORE)
+    return queue_rows(spark, data_dir).select(alerts.RANK, "transaction_id", alerts.RISK, alerts.SCORE)
+
+
+def queue_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ranked queue with only the named feature-table columns."""
+    return alerts.with_queue_rank(alerts.filter_outliers(ranked_scored_set(spark, data_dir, columns=columns)))
 
 
 def gold_rows(spark: SparkSession, data_dir: str, version: str = alerts.DEFAULT_VERSION) -> DataFrame:
@@ -62,25 +71,26 @@ def publish_queue_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.queue_kpis(gold_rows(spark, data_dir))
+    return reports.queue_kpis(queue_rows(spark, data_dir))
 
 
 def filter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = reports.filter_queue(gold_rows(spark, data_dir), countries=FILTER_COUNTRIES, transaction_types=FILTER_TYPES)
+    queue = queue_rows(spark, data_dir, "customer_id", "country", "transaction_type", "is_new_country")
+    kept = reports.filter_queue(queue, countries=FILTER_COUNTRIES, transaction_types=FILTER_TYPES)
     return kept.select(alerts.RANK, "transaction_id", "customer_id", "country", "transaction_type", "is_new_country",
                        alerts.RISK)
 
 
 def flagged_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.alerts_by(gold_rows(spark, data_dir), "country")
+    return reports.alerts_by(queue_rows(spark, data_dir, "country"), "country")
 
 
 def flagged_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.alerts_by(gold_rows(spark, data_dir), "transaction_type")
+    return reports.alerts_by(queue_rows(spark, data_dir, "transaction_type"), "transaction_type")
 
 
 def amount_vs_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.amount_vs_risk(gold_rows(spark, data_dir))
+    return reports.amount_vs_risk(queue_rows(spark, data_dir, "amount_eur"))
 
 
 def queue_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +98,12 @@ def queue_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_alert_summary(gold_rows(spark, data_dir))
+    return reports.customer_alert_summary(queue_rows(spark, data_dir, "customer_id", "amount_eur", "country"))
 
 
 def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_alert_counts(ranked_scored_set(spark, data_dir), utc_date(F.col("transaction_timestamp")))
+    ranked = ranked_scored_set(spark, data_dir, columns=["transaction_timestamp"])
+    return reports.daily_alert_counts(ranked, utc_date(F.col("transaction_timestamp")))
 
 
 # ---------------------------------------------------------------------------
