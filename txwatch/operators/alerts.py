@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions.columns import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS, GOLD_COLUMNS
-from txwatch.operators.ranking import above_quantile, ordered_positions, percentile_risk, with_value_ranks
+from txwatch.operators.ranking import above_quantile, percentile_risk, with_positions, with_value_ranks
 
 SCORE = "anomaly_score_raw"
 RISK = "ml_risk_score"
@@ -34,14 +34,13 @@ def scored_set(features: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def with_risk_and_flag(scored: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
-    """Add ``ml_risk_score`` (percentile with average ranks), the
-    contamination flag and ``_ahead`` (rows with a higher score)."""
+    """Add ``ml_risk_score`` (percentile with average ranks) and the
+    contamination flag."""
     ranked = with_value_ranks(scored, SCORE)
     return ranked.withColumns(
         {
             RISK: percentile_risk(F.col("below"), F.col("ties"), F.col("n")),
             FLAG: above_quantile(F.col("below"), F.col("n"), contamination),
-            "_ahead": F.col("n") - F.col("below") - F.col("ties"),
         }
     )
 
@@ -64,9 +63,8 @@ def filter_outliers(scored: DataFrame) -> DataFrame:
 def with_queue_rank(outliers: DataFrame) -> DataFrame:
     """``analyst_queue_rank`` 1..k by risk, then raw score (both descending),
     then id.  Risk never falls as the raw score rises, so this is the raw
-    score order; a row's rank is the rows scored higher plus its place among
-    equal scores, and needs no global sort."""
-    return outliers.withColumn(RANK, ordered_positions(outliers, SCORE, F.col("_ahead"), [F.col("transaction_id")]))
+    score order."""
+    return with_positions(outliers, [F.col(SCORE).desc(), F.col("transaction_id").asc()], RANK)
 
 
 def analyst_queue(ranked: DataFrame, scored_at: dt.datetime | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ offset.  Only the few-hundred-row bucket table is ever in one task; each
 bucket's rows are ranked by a window partitioned by bucket.
 
 From ``below`` (rows with a strictly smaller value), ``ties`` (rows with the
-same value, itself included) and ``n`` follow the percentile risk score, the
-contamination cut-off and the queue order.
+same value, itself included) and ``n`` follow the percentile risk score and the
+contamination cut-off.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txwatch.sources.tables import cut_lineage
+
 # Buckets per shuffle partition; the bucket count follows the cluster's
 # configured parallelism so a bucket stays a task-sized piece of work.
 BUCKETS_PER_PARTITION = 4
@@ -141,9 +143,18 @@ def approximate_percentile_risk(df: DataFrame, value: str, grid_size: int = 1000
     return F.round((lower + upper) / F.lit(2.0 * len(grid)) * F.lit(100.0), 4)
 
 
-def ordered_positions(df: DataFrame, score: str, ahead: Column, tie_order: list[Column]) -> Column:
-    """1-based position when rows are ordered by ``score`` descending, then by
-    ``tie_order``: rows with a higher score (``ahead``) plus the row's place
-    within its tie group."""
-    within = F.row_number().over(Window.partitionBy(score).orderBy(*tie_order))
-    return (ahead + within).cast("int")
+def with_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with each row's 1-based position in ``order`` as an int column.
+
+    Rows are dealt to tasks by ranges of the whole order, so even a score that
+    most rows share is split, and every range starts where the one before it
+    ended.  The dealt rows are checkpointed, which keeps the ranges the same
+    for both uses.
+    """
+    dealt = cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # One row per task, so ordering and broadcasting the totals are bounded.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    placed = dealt.withColumn("_within", within).join(F.broadcast(starts), "_range")
+    return placed.withColumn(name, (F.col("_start") + F.col("_within")).cast("int")).drop("_range", "_start", "_within")

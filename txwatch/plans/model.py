@@ -46,10 +46,10 @@ def score_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained_and_ranked(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    matrix = _matrix(spark, data_dir)
+    table = cut_lineage(features(spark, data_dir))
+    matrix = forest.feature_matrix(table)
     nodes = fit_and_store(matrix, store)
-    scores = cut_lineage(forest.score_with_forest(matrix, nodes))
-    scored = alerts.scored_set(features(spark, data_dir), scores)
+    scored = alerts.scored_set(table, forest.score_with_forest(matrix, nodes))
     return alerts.with_risk_and_flag(cut_lineage(scored), alerts.CONTAMINATION)
 
 

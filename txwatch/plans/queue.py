@@ -51,9 +51,14 @@ def rank_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue_rows(spark, data_dir).select(alerts.RANK, "transaction_id", alerts.RISK, alerts.SCORE)
 
 
+def flagged_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The queue's rows with only the named feature-table columns, not ranked."""
+    return alerts.filter_outliers(ranked_scored_set(spark, data_dir, columns=columns))
+
+
 def queue_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The ranked queue with only the named feature-table columns."""
-    return alerts.with_queue_rank(alerts.filter_outliers(ranked_scored_set(spark, data_dir, columns=columns)))
+    return alerts.with_queue_rank(flagged_rows(spark, data_dir, *columns))
 
 
 def gold_rows(spark: SparkSession, data_dir: str, version: str = alerts.DEFAULT_VERSION) -> DataFrame:
@@ -71,7 +76,7 @@ def publish_queue_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.queue_kpis(queue_rows(spark, data_dir))
+    return reports.queue_kpis(flagged_rows(spark, data_dir))
 
 
 def filter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +87,15 @@ def filter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.alerts_by(queue_rows(spark, data_dir, "country"), "country")
+    return reports.alerts_by(flagged_rows(spark, data_dir, "country"), "country")
 
 
 def flagged_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.alerts_by(queue_rows(spark, data_dir, "transaction_type"), "transaction_type")
+    return reports.alerts_by(flagged_rows(spark, data_dir, "transaction_type"), "transaction_type")
 
 
 def amount_vs_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.amount_vs_risk(queue_rows(spark, data_dir, "amount_eur"))
+    return reports.amount_vs_risk(flagged_rows(spark, data_dir, "amount_eur"))
 
 
 def queue_listing(spark: SparkSession, data_dir: str) -> DataFrame:
