@@ -93,8 +93,8 @@ def test_an_empty_scoring_run_gives_an_empty_queue_and_null_figures(spark):
 
 
 def test_reports_without_features_do_not_compute_the_median(spark, sf_small, capsys):
-    queries = [features.features(spark, sf_small).select("transaction_id", "generated_scenario"),
-               features.features(spark, sf_small).select("transaction_id", "customer_id", "amount_eur", "country")]
+    queries = [features.features(spark, sf_small, ["transaction_id", "generated_scenario"]),
+               features.features(spark, sf_small, ["transaction_id", "customer_id", "amount_eur", "country"])]
     for query in queries:
         query.explain()
         assert "percentile_approx" not in capsys.readouterr().out

@@ -1,14 +1,18 @@
 """Per-customer behaviour features over the silver table.
 
 A customer's history is their rows ordered by transaction time, then by
-transaction id as text.  Every feature here is a window over that history,
-and all of them share one hash exchange on ``customer_id``: the
-``(customer_id, country)`` windows are satisfied by the same partitioning.
+transaction id as text.  It is cut into UTC days, for all customers alike, so
+that a busy customer is shared among tasks:
 
-The trailing 1-hour and 24-hour features never use a sliding frame, whose
-cost in Spark is rows x frame size.  They are differences of *growing*
-frames (``UNBOUNDED PRECEDING`` to an offset), which Spark evaluates
-incrementally, so a busy customer costs time linear in their rows:
+* The trailing 1-hour and 24-hour features see a day and the day before it,
+  which each row joins as context.
+* Positions in the history are positions in the day plus the rows of earlier
+  days, from a table of daily counts.
+* The median of earlier amounts is found by ranges of the amounts.
+
+The trailing features never use a sliding frame, whose cost in Spark is rows x
+frame size.  They are differences of *growing* frames (``UNBOUNDED PRECEDING``
+to an offset), which Spark evaluates incrementally:
 
 * rows in ``[s - W, s]`` = rows with second <= s minus rows with second <= s - W - 1;
 * distinct countries in ``[s - W, s]`` = country runs started by s minus
@@ -18,11 +22,14 @@ incrementally, so a busy customer costs time linear in their rows:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions.columns import FEATURE_TABLE_COLUMNS
 from txwatch.functions.parsing import epoch_seconds
+from txwatch.operators.running_median import with_running_median
 
 CUSTOMER = "customer_id"
 COUNTRY = "country"
@@ -30,60 +37,57 @@ TIME = "transaction_timestamp"
 TX_ID = "transaction_id"
 AMOUNT = "amount_eur"
 EPOCH = "event_epoch"
+PRIOR_COUNT = "historical_transaction_count"
+PRIOR_MEDIAN = "historical_median_amount"
+SEQUENCE = "customer_transaction_sequence"
+COUNTRY_SEQUENCE = "customer_country_sequence"
 
 HOUR = 3600
 DAY = 86400
 
-# Accuracy of the approximate median of earlier amounts.  Spark's quantile
-# summary keeps the rank error within k / accuracy, and in practice is exact
-# for about accuracy / 2 earlier rows; 10,000 keeps the median exact up to a
-# few thousand earlier rows and within k / 1,000 ranks beyond.
-MEDIAN_ACCURACY = 10_000
-
 # Earlier rows needed before an amount is compared with its history.
 MIN_HISTORY = 3
 
 
-def _history_order():
-    return [F.col(TIME), F.col(TX_ID).cast("string")]
-
-
-def _sequence_window(*partition: str):
-    return Window.partitionBy(*(partition or (CUSTOMER,))).orderBy(*_history_order())
-
-
-def _history_window():
-    return _sequence_window(CUSTOMER).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _seconds_upto(offset: int):
-    """Customer rows whose whole second is <= s + offset (offset <= 0)."""
-    return Window.partitionBy(CUSTOMER).orderBy(EPOCH).rangeBetween(Window.unboundedPreceding, offset)
-
-
 def with_event_epoch(df: DataFrame) -> DataFrame:
     """Add ``event_epoch``: whole seconds of the transaction time, rounded down."""
     return df.withColumn(EPOCH, epoch_seconds(TIME))
 
 
-def prior_count() -> Column:
-    """Number of the customer's earlier rows; 0 on the first."""
-    return F.count(F.lit(1)).over(_history_window())
+def _day() -> Column:
+    return F.floor(F.col(EPOCH) / DAY)
 
 
-def prior_median(accuracy: int = MEDIAN_ACCURACY) -> Column:
-    """Approximate lower median of the customer's earlier amounts; null on the first row."""
-    return F.percentile_approx(F.col(AMOUNT), F.lit(0.5), F.lit(accuracy)).over(_history_window())
+def with_sequences(df: DataFrame) -> DataFrame:
+    """Add the row's 1-based position in the customer's history, its position
+    among their rows with the same country (null is a country), and the number
+    of earlier rows.  Needs ``event_epoch``."""
+    days = df.groupBy(F.col(CUSTOMER).alias("_customer"), _day().alias("_on"), F.col(COUNTRY).alias("_country")).count()
 
+    def earlier(*keys: str) -> Column:
+        w = Window.partitionBy(*keys).orderBy("_on").rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("count").over(w), F.lit(0))
 
-def entity_sequence() -> Column:
-    """1-based position in the customer's history."""
-    return F.row_number().over(_sequence_window(CUSTOMER))
+    days = days.select("_customer", "_on", "_country", earlier("_customer").alias("_rows"),
+                       earlier("_customer", "_country").alias("_same"))
 
+    def place(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(CUSTOMER, "_day", *keys).orderBy(TIME, F.col(TX_ID).cast("string")))
 
-def entity_value_sequence(value: str = COUNTRY) -> Column:
-    """1-based position among the customer's rows with the same value (null is a value)."""
-    return F.row_number().over(_sequence_window(CUSTOMER, value))
+    placed = df.withColumn("_day", _day()).withColumns({"_place": place(), "_country_place": place(COUNTRY)})
+    same_day = ((F.col(CUSTOMER) == F.col("_customer")) & (F.col("_day") == F.col("_on"))
+                & F.col(COUNTRY).eqNullSafe(F.col("_country")))
+    return placed.join(days, same_day).select(
+        *df.columns,
+        (F.col("_rows") + F.col("_place")).alias(SEQUENCE),
+        (F.col("_same") + F.col("_country_place")).alias(COUNTRY_SEQUENCE),
+        (F.col("_rows") + F.col("_place") - 1).alias(PRIOR_COUNT),
+    )
+
+
+def with_prior_median(df: DataFrame) -> DataFrame:
+    """Add the lower median of the customer's earlier amounts; needs the columns of :func:`with_sequences`."""
+    return with_running_median(df, CUSTOMER, AMOUNT, PRIOR_COUNT, PRIOR_MEDIAN)
 
 
 def amount_deviation_ratio(count: Column, median: Column, min_history: int = MIN_HISTORY) -> Column:
@@ -91,22 +95,24 @@ def amount_deviation_ratio(count: Column, median: Column, min_history: int = MIN
     return F.when((count >= min_history) & (median > 0), F.col(AMOUNT) / median).otherwise(F.lit(1.0))
 
 
-def trailing_count(seconds: int) -> Column:
-    """Customer rows whose second lies in [s - seconds, s], the row itself and
-    same-second rows included.  Needs ``event_epoch``."""
-    upto = F.count(F.lit(1)).over(_seconds_upto(0))
-    before = F.count(F.lit(1)).over(_seconds_upto(-(seconds + 1)))
-    return upto - before
-
-
 def is_new_country(sequence: Column, country_sequence: Column) -> Column:
     """1 when the row is not the customer's first and its country (null
     included) has not appeared earlier in their history."""
     return F.when((sequence > 1) & (country_sequence == 1), F.lit(1)).otherwise(F.lit(0))
 
 
+def _seconds_upto(offset: int):
+    """Rows of the customer's two days whose whole second is <= s + offset (offset <= 0)."""
+    return Window.partitionBy(CUSTOMER, "_part").orderBy(EPOCH).rangeBetween(Window.unboundedPreceding, offset)
+
+
+def _trailing_count(seconds: int) -> Column:
+    """Customer rows whose second lies in [s - seconds, s], the row itself and same-second rows included."""
+    return F.count(F.lit(1)).over(_seconds_upto(0)) - F.count(F.lit(1)).over(_seconds_upto(-(seconds + 1)))
+
+
 def _country_run_edges(seconds: int) -> dict[str, Column]:
-    w = Window.partitionBy(CUSTOMER, COUNTRY).orderBy(EPOCH)
+    w = Window.partitionBy(CUSTOMER, "_part", COUNTRY).orderBy(EPOCH)
     prev = F.lag(EPOCH).over(w)
     nxt = F.lead(EPOCH).over(w)
     present = F.col(COUNTRY).isNotNull()
@@ -115,49 +121,40 @@ def _country_run_edges(seconds: int) -> dict[str, Column]:
     return {"_run_start": starts.cast("int"), "_run_end": ends.cast("int")}
 
 
-def distinct_values_trailing(seconds: int) -> Column:
-    """Distinct non-null countries in [s - seconds, s]; needs the run-edge
-    columns of :func:`with_country_runs`."""
-    started = F.sum("_run_start").over(_seconds_upto(0))
+def _distinct_countries(seconds: int) -> Column:
+    """Distinct non-null countries in [s - seconds, s], from the edges of their runs."""
     ended = F.coalesce(F.sum("_run_end").over(_seconds_upto(-(seconds + 1))), F.lit(0))
-    return (started - ended).cast("int")
+    return (F.sum("_run_start").over(_seconds_upto(0)) - ended).cast("int")
 
 
-def with_country_runs(df: DataFrame, seconds: int = DAY) -> DataFrame:
-    """Mark where each run of one country's rows starts and ends (gap > seconds)."""
-    return df.withColumns(_country_run_edges(seconds))
+def with_trailing_features(df: DataFrame) -> DataFrame:
+    """Add the counts of the last hour and day and the day's distinct countries.  Needs ``event_epoch``.
+
+    Spark leaves out the windows of columns that the caller does not select.
+    """
+    parts = df.withColumn("_part", F.explode(F.array(_day(), _day() + 1)))
+    # The customer's window comes first, so that one exchange serves all of them.
+    counted = parts.withColumns({"transaction_count_1h": _trailing_count(HOUR), "transaction_count_24h": _trailing_count(DAY)})
+    counted = counted.withColumns(_country_run_edges(DAY)).withColumn("distinct_countries_24h", _distinct_countries(DAY))
+    return counted.filter(F.col("_part") == _day()).drop("_part", "_run_start", "_run_end")
 
 
-def behavior_features(silver: DataFrame, median_accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+def behavior_features(silver: DataFrame, columns: Iterable[str] = FEATURE_TABLE_COLUMNS) -> DataFrame:
     """The feature table: one row per silver row with the five features.
 
     amount_deviation_ratio, transaction_count_1h, transaction_count_24h,
     is_new_country and distinct_countries_24h, beside the transaction columns
-    and the label.  Lineage columns are dropped.
+    and the label.  Only what the named ``columns`` need is computed; columns of
+    the silver table can be named too.
     """
-    # The customer-only window comes first so the single exchange is on
-    # customer_id; every later window is satisfied by that partitioning.
-    staged = with_event_epoch(silver).withColumn("_seq", entity_sequence())
-    staged = staged.withColumns(
-        {
-            "_prior_count": prior_count(),
-            "_prior_median": prior_median(median_accuracy),
-            "_country_seq": entity_value_sequence(COUNTRY),
-        }
-    )
-    staged = with_country_runs(staged, DAY)
-    return staged.select(
-        TX_ID,
-        CUSTOMER,
-        TIME,
-        AMOUNT,
-        "currency",
-        COUNTRY,
-        "transaction_type",
-        amount_deviation_ratio(F.col("_prior_count"), F.col("_prior_median")).alias("amount_deviation_ratio"),
-        trailing_count(HOUR).alias("transaction_count_1h"),
-        trailing_count(DAY).alias("transaction_count_24h"),
-        is_new_country(F.col("_seq"), F.col("_country_seq")).alias("is_new_country"),
-        distinct_values_trailing(DAY).alias("distinct_countries_24h"),
-        "generated_scenario",
-    ).select(*FEATURE_TABLE_COLUMNS)
+    columns = list(dict.fromkeys(columns))
+    wanted = set(columns)
+    df = with_event_epoch(silver)
+    if wanted & {"transaction_count_1h", "transaction_count_24h", "distinct_countries_24h"}:
+        df = with_trailing_features(df)
+    if wanted & {"amount_deviation_ratio", "is_new_country"}:
+        df = with_sequences(df).withColumn("is_new_country", is_new_country(F.col(SEQUENCE), F.col(COUNTRY_SEQUENCE)))
+    if "amount_deviation_ratio" in wanted:
+        df = with_prior_median(df.select(*{*columns, CUSTOMER, AMOUNT, PRIOR_COUNT} - {"amount_deviation_ratio"}))
+        df = df.withColumn("amount_deviation_ratio", amount_deviation_ratio(F.col(PRIOR_COUNT), F.col(PRIOR_MEDIAN)))
+    return df.select(*columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions.columns import FEATURE_COLUMNS
@@ -113,3 +113,36 @@ def means_by_label(matrix: DataFrame, label: str = "generated_scenario", cols=FE
 def label_distribution(df: DataFrame, label: str = "generated_scenario") -> DataFrame:
     """Rows per label value, ordered by label with null first."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("transactions")).orderBy(F.col(label).asc_nulls_first())
+
+
+def quartiles_by_group(matrix: DataFrame, group: str, cols=FEATURE_COLUMNS) -> DataFrame:
+    """Rows, mean and exact interpolated quartiles of each feature per group.
+
+    Equal values are counted before the shuffle.  A group's distinct values are
+    dealt to tasks by ranges, so that no task holds a whole group.
+    """
+    values = matrix.select(group, *cols).unpivot([group], list(cols), "feature", "value")
+    keys = [group, "feature"]
+    counted = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("ties"))
+    dealt = cut_lineage(counted.repartitionByRange(*keys, "value").withColumn("_range", F.spark_partition_id()))
+    totals = dealt.groupBy(*keys, "_range").agg(
+        F.sum("ties").alias("_rows"), F.sum(F.col("ties") * F.col("value")).alias("_sum"))
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
+                           F.sum("_rows").over(whole).alias("n"), F.sum("_sum").over(whole).alias("_total"))
+    upto = F.sum("ties").over(Window.partitionBy(*keys, "_range").orderBy("value"))
+    ranked = dealt.withColumn("_upto", upto).join(starts, [*keys, "_range"]).withColumn("_upto", F.col("_start") + F.col("_upto"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("ties") <= rank) & (rank < F.col("_upto")), F.col("value")))
+
+    aggs, quartiles = [], []
+    for q in QUARTILES:
+        name, place = f"p{int(q * 100)}", (F.col("n") - 1) * F.lit(q)
+        low = F.floor(place)
+        aggs += [at(low).alias(f"{name}_low"), at(F.least(low + 1, F.col("n") - 1)).alias(f"{name}_high"),
+                 F.max(place - low).alias(f"{name}_part")]
+        quartiles.append((F.col(f"{name}_low") + F.col(f"{name}_part") * (F.col(f"{name}_high") - F.col(f"{name}_low"))).alias(name))
+    return ranked.groupBy(*keys).agg(F.max("n").alias("transactions"), F.max("_total").alias("_total"), *aggs).select(
+        *keys, "transactions", (F.col("_total") / F.col("transactions")).alias("mean"), *quartiles)

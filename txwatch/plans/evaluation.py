@@ -63,7 +63,7 @@ def detection_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_versions(spark: SparkSession, data_dir: str, versions=VERSIONS,
                            contamination: float = alerts.CONTAMINATION) -> DataFrame:
     """Per version, risk and flags over the rows both versions scored."""
-    feats = features(spark, data_dir).select("transaction_id", "generated_scenario")
+    feats = features(spark, data_dir, ["transaction_id", "generated_scenario"])
     first, second = (run_scores(spark, data_dir, v) for v in versions)
     both = cut_lineage(
         feats.join(first.withColumnRenamed(alerts.SCORE, "_s0"), "transaction_id")
@@ -108,7 +108,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ("bronze", profiling.row_counts(raw)),
         ("valid", profiling.row_counts(valid)),
         ("silver", profiling.row_counts(silver(spark, data_dir))),
-        ("features", profiling.row_counts(features(spark, data_dir))),
+        ("features", profiling.row_counts(features(spark, data_dir, ["transaction_id"]))),
         ("scored", profiling.row_counts(ranked, alerts.FLAG)),
         ("queue", profiling.row_counts(alerts.filter_outliers(ranked), alerts.FLAG)),
     ]

@@ -29,7 +29,7 @@ def ranked_scored_set(spark: SparkSession, data_dir: str, version: str = alerts.
     it, and the queue and reports then read the stored rows rather than
     recomputing the features.
     """
-    wanted = features(spark, data_dir).select("transaction_id", *[c for c in columns if c != "transaction_id"])
+    wanted = features(spark, data_dir, ["transaction_id", *columns])
     scored = alerts.scored_set(wanted, run_scores(spark, data_dir, version))
     return alerts.with_risk_and_flag(cut_lineage(scored), contamination)
 
