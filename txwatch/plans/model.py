@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.columns import FEATURE_COLUMNS
-from txwatch.operators import alerts, evaluation, forest
+from txwatch.functions.parsing import utc_date
+from txwatch.operators import alerts, evaluation, explain, forest
 from txwatch.plans.features import FEATURE_MATRIX_SQL, features
 from txwatch.plans.queue import publish_queue
 from txwatch.sources.tables import TableStore, cut_lineage, load_input
@@ -66,6 +67,47 @@ def evaluate_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.precision_recall(evaluation.confusion_matrix(evaluation.binary_labels(ranked)))
 
 
+def explain_queue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to the score of every flagged transaction, for the analyst."""
+    table = cut_lineage(features(spark, data_dir, ["transaction_id", *FEATURE_COLUMNS]))
+    nodes = cut_lineage(saved_forest(spark, data_dir))
+    scores = alerts.with_risk_and_flag(cut_lineage(forest.score_with_forest(table, nodes)))
+    flagged = alerts.filter_outliers(scores).select("transaction_id", alerts.SCORE)
+    return explain.feature_effects(table.join(flagged, "transaction_id"), nodes)
+
+
+def backtest(matrix: DataFrame, month: str = "month") -> DataFrame:
+    """Alerts of each month by a forest fitted on all earlier months, compared with the labels.
+
+    ``matrix`` has the features, the label and the month.  The months are
+    tested one after another; each leaves one row.
+    """
+    columns = "month date, trained_on long, tested long, anomalies long, alerts long, tp long"
+    sizes = [tuple(r) for r in matrix.groupBy(month).count().orderBy(month).collect()]  # one row per month
+    rows, earlier = [], 0
+    for start, tested in sizes:
+        if earlier:
+            nodes = cut_lineage(forest.fit_isolation_forest(matrix.filter(F.col(month) < F.lit(start)), n_rows=earlier))
+            now = matrix.filter(F.col(month) == F.lit(start))
+            scores = alerts.with_risk_and_flag(cut_lineage(forest.score_with_forest(now, nodes)))
+            labelled = now.select("transaction_id", evaluation.actual_anomaly().alias("actual")).join(scores, "transaction_id")
+            flag = F.col(alerts.FLAG) == 1
+            found = labelled.agg(F.sum("actual"), F.count_if(flag), F.count_if(flag & (F.col("actual") == 1))).first()
+            rows.append((start, earlier, tested, *found))
+        earlier += tested
+    tp = F.col("tp")
+    return matrix.sparkSession.createDataFrame(rows, columns).withColumns(
+        {"precision": evaluation.ratio(tp, F.col("alerts")), "recall": evaluation.ratio(tp, F.col("anomalies"))})
+
+
+def backtest_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall on months that the model was not trained on."""
+    table = features(spark, data_dir, ["transaction_id", "transaction_timestamp", "generated_scenario", *FEATURE_COLUMNS])
+    month = F.trunc(utc_date("transaction_timestamp"), "month").alias("month")
+    finite = [forest.finite_or_zero(F.col(c)).alias(c) for c in FEATURE_COLUMNS]
+    return backtest(cut_lineage(table.select("transaction_id", "generated_scenario", month, *finite)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): walk every tree of the stored forest, one join per
 # level (depth is at most 8), and average the leaf path lengths.

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.columns import FEATURE_TABLE_COLUMNS
 from txwatch.functions.parsing import utc_date
-from txwatch.operators import alerts, reports
+from txwatch.operators import alerts, reports, stays
 from txwatch.plans.features import FEATURES_SQL, features
 from txwatch.plans.scores import ranked_sql, run_scores
-from txwatch.sources.tables import TableStore, cut_lineage
+from txwatch.sources.tables import TableStore, cut_lineage, load_input
 
 GOLD_COMMENT = "Ranked analyst queue: one row per transaction the model flags as an outlier."
 FILTER_COUNTRIES = ("DE", "EE")
@@ -106,6 +106,16 @@ def customer_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_alert_summary(queue_rows(spark, data_dir, "customer_id", "amount_eur", "country"))
 
 
+def group_alerts_into_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A customer's alerts that follow each other within the hour, as one case for the analyst."""
+    return stays.alert_cases(queue_rows(spark, data_dir, "customer_id", "transaction_timestamp", "amount_eur"))
+
+
+def queue_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each transaction stayed in the queue, from one scoring run to the next."""
+    return stays.queue_stays(load_input(spark, data_dir, "queue_history"))
+
+
 def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = ranked_scored_set(spark, data_dir, columns=["transaction_timestamp"])
     return reports.daily_alert_counts(ranked, utc_date(F.col("transaction_timestamp")))
@@ -184,3 +194,31 @@ SELECT CAST(timezone('UTC', transaction_timestamp) AS DATE) AS tx_date, count(*)
   count(*) FILTER (WHERE model_outlier_flag = 1) / count(*) AS alert_rate
 FROM ({RANKED_SET_SQL}) r GROUP BY 1
 """
+
+ALERT_CASES_SQL = f"""
+SELECT customer_id, min(transaction_timestamp) AS first_alert_at, max(transaction_timestamp) AS last_alert_at,
+  count(*) AS alerts, sum(amount_eur) AS alerted_amount, max(ml_risk_score) AS max_risk,
+  min(analyst_queue_rank) AS best_rank
+FROM (
+  SELECT *, sum(opens) OVER (PARTITION BY customer_id ORDER BY s, transaction_id ROWS UNBOUNDED PRECEDING) AS case_no
+  FROM (
+    SELECT *, CASE WHEN s - lag(s) OVER (PARTITION BY customer_id ORDER BY s, transaction_id) <= 3600 THEN 0 ELSE 1 END
+      AS opens
+    FROM (SELECT *, CAST(floor(epoch(transaction_timestamp)) AS BIGINT) AS s FROM ({GOLD_SQL}) g) e
+  ) o
+) c
+GROUP BY customer_id, case_no
+"""
+
+QUEUE_AGING_SQL = """
+WITH runs AS (SELECT scored_at, row_number() OVER (ORDER BY scored_at) AS run, lead(scored_at) OVER (ORDER BY scored_at) AS after
+              FROM (SELECT DISTINCT scored_at FROM queue_history) d),
+held AS (SELECT *, run - row_number() OVER (PARTITION BY transaction_id ORDER BY run) AS stay
+         FROM (SELECT DISTINCT transaction_id, scored_at, ml_risk_score FROM queue_history) h JOIN runs USING (scored_at))
+SELECT transaction_id, min(scored_at) AS entered_at,
+  CASE WHEN count(after) = count(*) THEN max(after) END AS left_at, count(*) AS runs,
+  CAST(floor(epoch(CASE WHEN count(after) = count(*) THEN max(after) ELSE max(scored_at) END) - epoch(min(scored_at))) AS BIGINT)
+    AS waited_seconds,
+  max(ml_risk_score) AS max_risk
+FROM held GROUP BY transaction_id, stay
+"""
