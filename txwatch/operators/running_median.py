@@ -100,7 +100,8 @@ def with_running_median(rows: DataFrame, customer: str, amount: str, prior: str,
     rows = cut_lineage(rows.withColumn("_segment", segment))
     history = rows.select(F.col(customer).alias("customer"), F.col(prior).alias("prior"),
                           F.col(amount).alias("amount"), F.col("_segment").alias("segment"))
-    medians = _segment_medians(history).select(
+    no_busy_customer = rows.filter("_segment >= 0").isEmpty()
+    medians = None if no_busy_customer else _segment_medians(history).select(
         F.col("customer").alias(customer), F.col("segment").alias("_segment"), F.col("median").alias(name))
     earlier = Window.partitionBy(customer).orderBy(prior).rowsBetween(Window.unboundedPreceding, -1)
     # The quantile summary cannot order NaN, so NaN stands as infinity meanwhile, and infinity as the largest number.
@@ -109,5 +110,7 @@ def with_running_median(rows: DataFrame, customer: str, amount: str, prior: str,
     early = rows.filter("_segment < 0").withColumn(name, F.percentile_approx(value, F.lit(0.5), F.lit(_ACCURACY)).over(earlier))
     early = early.withColumn(name, F.when(F.col(name) == infinity, nan).when(F.col(name) == largest, infinity)
                              .otherwise(F.col(name)))
+    if no_busy_customer:
+        return early.drop("_segment")
     late = rows.filter("_segment >= 0").join(medians, [customer, "_segment"], "left")
     return early.unionByName(late).drop("_segment")
