@@ -40,7 +40,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document taken twice gives two rows."""
+    """Bring the sources to their target weights; a document gives a row for each unbroken run of words taken."""
     return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -53,6 +53,16 @@ def test_mixed_documents_hold_the_taken_words(spark):
     assert mixing.mixed_words(docs.limit(0)).count() == mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_texts_have_no_gaps(spark):
+    """Long documents, of which the last pass takes only some blocks."""
+    docs = spark.createDataFrame([(i, " ".join(map(str, range(9000))), "abc"[i % 3]) for i in range(6)], "doc_id int, text string, source string")
+    mixed = [(r.doc_id, list(map(int, r.text.split()))) for r in mixing.mixed_documents(docs).collect()]
+    assert any(len(words) < 9000 for _, words in mixed)
+    assert all(words == list(range(words[0], words[-1] + 1)) for _, words in mixed)
+    taken = {r.doc_id: r.taken for r in mixing.mixed_words(docs).collect()}
+    assert all(sum(len(words) for j, words in mixed if j == i) == n for i, n in taken.items())
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "é" * (i % 50)) for i in range(2000)] + [(-1, "x" * 5000), (None, None), (7, "é" * 7)]
     docs = spark.createDataFrame(rows, "doc_id int, text string").withColumn("shard", F.lit("old"))

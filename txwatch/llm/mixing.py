@@ -174,11 +174,13 @@ def mixed_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """The mixed corpus: for each pass, every document with the words that the mix takes in that pass.
+    """The mixed corpus: for each pass, every unbroken run of a document's words that the mix takes in that pass.
 
-    A document taken in two passes gives two rows.  One that a block boundary
-    cuts keeps the taken words with the spaces after them; all other columns
-    stay as they are.  Documents without words are not part of a mix.
+    A document taken whole in two passes gives two rows.  One of which a pass
+    leaves out some blocks gives a row for each run between the gaps, so no row
+    joins words that did not follow each other.  A run keeps the spaces after
+    its words; all other columns stay as they are.  Documents without words are
+    not part of a mix.
     """
     numbered = _numbered(docs, F.struct("*").alias("doc"))
     text = F.col(f"doc.{text_col}")
@@ -188,11 +190,19 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranges = taken_ranges(_with_source(sizes, targets).select("row", "key", "number", "size"), targets)
     parts = ranges.groupBy("row", "pass").agg(
         F.sort_array(F.collect_list(F.struct("from", "to"))).alias("ranges"), F.sum(F.col("to") - F.col("from")).alias("taken"))
+    # A run starts where no range ends, and ends where none starts.
+    firsts = F.filter("ranges", lambda r, i: ~F.get("ranges", i - 1)["to"].eqNullSafe(r["from"]))
+    lasts = F.filter("ranges", lambda r, i: ~F.get("ranges", i + 1)["from"].eqNullSafe(r["to"]))
+    runs = parts.select("row", "taken", F.zip_with(firsts, lasts, lambda a, b: F.struct(a["from"].alias("from"), b["to"].alias("to"))).alias("runs"))
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("ranges", lambda r: F.slice(words, (r["from"] + 1).cast("int"), (r["to"] - r["from"]).cast("int")))), "")
-    whole = parts.join(sizes.select("row", "size"), "row")
-    mixed = numbered.join(whole, "row").withColumn("doc", F.col("doc").withField(text_col, F.when(F.col("taken") == F.col("size"), text).otherwise(cut)))
-    return mixed.select("doc.*")
+    # The words are bound to a name of their own, so that a text is split once and not for each run.
+    cut = F.flatten(F.transform(F.array(words), lambda w: F.transform("runs", lambda r: F.array_join(
+        F.slice(w, (r["from"] + 1).cast("int"), (r["to"] - r["from"]).cast("int")), ""))))
+    texts = F.when(F.col("taken") == F.col("size"), F.array(text)).otherwise(cut)
+    # Without its text, a document is cheap to repeat for each run.
+    rest = F.col("doc").withField(text_col, F.lit(None).cast("string"))
+    mixed = numbered.join(runs.join(sizes.select("row", "size"), "row"), "row").select(rest.alias("doc"), texts.alias("texts"))
+    return mixed.select("doc", F.explode("texts").alias("run")).select(F.col("doc").withField(text_col, F.col("run")).alias("doc")).select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
