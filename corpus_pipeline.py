@@ -27,10 +27,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.near_duplicates(docs, simhash_dedup.SHINGLE_WORDS, simhash_dedup.MAX_DISTANCE)
-    dropped = stored(groups.filter("doc_id != component_id").select("doc_id"), "near-copies")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    """Keep one row of each near-duplicate group: one with the smallest id, null last.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-rows")
+    keyed = numbered.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"), "text")
+    groups = simhash_dedup.near_duplicates(keyed, simhash_dedup.SHINGLE_WORDS, simhash_dedup.MAX_DISTANCE, "key")
+    dropped = stored(groups.filter("key._row != component_id._row").select("key._row"), "near-copies")
+    return numbered.join(broadcast_if_small(dropped), "_row", "left_anti").drop("_row")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

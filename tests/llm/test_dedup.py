@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tests.compare import assert_matches_sql
 from txwatch.llm import exact_dedup, simhash_dedup
 from txwatch.llm.components import connected_components
@@ -66,6 +67,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Ids repeat, are missing, or belong to two different texts."""
+    docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (2, "quite other words"), (None, "a b c d"),
+                                  (None, "only without id"), (None, "only without id")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "only without id"), (1, "a b c d"), (2, "quite other words")]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(99, 98), (5, None)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
