@@ -80,6 +80,16 @@ def test_shards_fit_their_limit(spark):
     assert sharding.sharded(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_share_out_over_shards(spark):
+    rows = [(1, "x" * 90)] * 200 + [(2, "y" * 3000)] * 2 + [(i, "z" * 50) for i in range(3, 40)]
+    out = sharding.sharded(spark.createDataFrame(rows, "doc_id int, text string"), limit=2000).collect()
+    sums: dict = {}
+    for r in out:
+        sums.setdefault((r.shard, r.shard_bytes), []).append(r.text_bytes)
+    assert sorted((r.doc_id, r.text) for r in out) == rows
+    assert all(sum(sizes) == total and (total <= 2000 or sizes == [3000]) for (_, total), sizes in sums.items())
+
+
 def test_listed_verdicts_match_sql(spark, sf_medium):
     assert_matches_sql(url_filter.page_verdicts(spark, sf_medium), url_filter.LISTED_VERDICTS_SQL, sf_medium)
 

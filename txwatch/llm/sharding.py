@@ -44,26 +44,39 @@ def directory(keys: DataFrame, limit: int) -> tuple[DataFrame, int]:
     return stored(first.select("cell", "first.shard", "first.shard_bytes"), "shard-directory"), bits
 
 
+def _key_bytes(keyed: DataFrame) -> DataFrame:
+    return stored(keyed.groupBy("_key").agg(F.sum("text_bytes").alias("bytes"), F.count("*").alias("rows")), "shard-keys")
+
+
 def sharded(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``shard`` (its hash prefix), ``shard_bytes`` and ``text_bytes`` to every document.
 
     The sum of a shard's UTF-8 text bytes is within the limit.  A document that
     alone exceeds it has a shard of its own, named by its whole hash.  Rows with
-    the same id and text can't be told apart and stay together.  Null texts
-    have no bytes.  Columns of these three names in the input are replaced.
+    the same id and text stay together if they fit in one shard, and are dealt
+    out singly if not.  Null texts have no bytes.  Columns of these three names
+    in the input are replaced.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col), F.lit("shard"))
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
-    docs = docs.drop("shard", "shard_bytes", "text_bytes")
-    keys = stored(docs.select(key.alias("key"), size.alias("bytes")).groupBy("key").agg(F.sum("bytes").alias("bytes")), "shard-keys")
+    docs = docs.drop("shard", "shard_bytes", "text_bytes").select("*", key.alias("_key"), size.alias("text_bytes"))
+    keys = _key_bytes(docs)
+    crowded = keys.filter((F.col("bytes") > limit) & (F.col("rows") > 1)).select(F.col("_key").alias("_crowded"))
+    if not crowded.isEmpty():
+        # Only these rows need a number in their hash; all others keep their place whatever the order of rows.
+        numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "shard-rows")
+        single = F.when(F.col("_crowded").isNull(), F.col("_key")).otherwise(F.xxhash64("_key", "_row"))
+        docs = numbered.join(broadcast_if_small(crowded), F.col("_key") == F.col("_crowded"), "left").withColumn(
+            "_key", single).drop("_crowded", "_row")
+        keys = _key_bytes(docs)
+    keys = keys.withColumnRenamed("_key", "key")
     table, bits = directory(keys.filter(F.col("bytes") <= limit), limit)
     large = stored(keys.filter(F.col("bytes") > limit).select(
         F.lpad(F.bin("key"), 64, "0").alias("cell"), F.lpad(F.bin("key"), 64, "0").alias("shard"), F.col("bytes").alias("shard_bytes")), "shard-large")
     # A large document's entry is found by its whole hash, all others by the prefix.
     table = table.withColumn("cell", F.concat(F.lit("p"), "cell")).union(large.withColumn("cell", F.concat(F.lit("w"), "cell")))
-    alone = docs.select("*", key.alias("_key"), size.alias("text_bytes"))
     named = broadcast_if_small(large.select(F.col("shard").alias("_large")))
-    found = alone.join(named, _prefix(F.col("_key"), 64) == F.col("_large"), "left")
+    found = docs.join(named, _prefix(F.col("_key"), 64) == F.col("_large"), "left")
     cell = F.when(F.col("_large").isNull(), F.concat(F.lit("p"), _prefix(F.col("_key"), bits))).otherwise(F.concat(F.lit("w"), "_large"))
     return found.withColumn("_cell", cell).join(broadcast_if_small(table.withColumnRenamed("cell", "_cell")), "_cell").drop("_cell", "_large", "_key")
 
