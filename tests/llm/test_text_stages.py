@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from txwatch.llm import decontamination, language_id, secrets
@@ -63,12 +64,40 @@ def test_edited_passages_are_found_and_clean_texts_are_not():
     assert all(n in {m[0] for m in ms} for n, ms in enumerate(index.search(items)))
 
 
+def test_short_items_and_unspaced_scripts_are_found():
+    items = ["Who was first?", "今天天气很好，我们去公园散步吧。", "パンを買う", "วันนี้อากาศดีมาก"]
+    index = decontamination.PassageIndex(items, 0.1, 0.95)
+    found = index.search(["So who was — first", "他说：今天天气很好我们去公园走步吧！", "明日パンを買う。", "เขาว่าวันนี้อากาศดีมากครับ", "who was the first", "パンを売る"])
+    assert [[(m[0], m[3]) for m in ms] for ms in found] == [[(0, 0)], [(1, 1)], [(2, 0)], [(3, 0)], [], []]
+
+
+@pytest.mark.parametrize("repetitions", [decontamination.MAX_REPETITIONS, 1])
+def test_long_edited_items_are_found(monkeypatch, repetitions):
+    """Also when the hashes find too few edited items."""
+    monkeypatch.setattr(decontamination, "MAX_REPETITIONS", repetitions)
+    random.seed(6)
+    words = [f"w{i}" for i in range(5000)]
+    items = [random.choices(words, k=size) for size in (300, 1100, 2100, 4200) for _ in range(5)]
+    texts = []
+    for item in items:
+        passage = list(item)
+        for _ in range(len(item) // 10):
+            at, kind = random.randrange(len(passage)), random.randrange(3)
+            passage[at:at + (kind > 0)] = ["edited"] * (kind < 2)
+        texts.append(" ".join(random.choices(words, k=70) + passage + random.choices(words, k=70)))
+    found = decontamination.PassageIndex([" ".join(i) for i in items], 0.1, 0.95).search(texts)
+    assert sum([m[0] for m in ms] == [n] for n, ms in enumerate(found)) >= 0.95 * len(items)
+    assert all(abs(start - 70) <= 5 and edits <= len(items[n]) // 10 for ms in found for n, start, _, edits in ms)
+
+
 def test_leaks_in_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     benchmark = spark.createDataFrame([("a", item), ("a", item), (None, None), ("short", "one two")], "item_id string, text string")
     docs = spark.createDataFrame([(1, f"x, {item.upper()}. y {item}"), (2, None), (3, ""), (4, "one two"), (None, item)], "doc_id int, text string")
     leaks = lambda b: docs.select("doc_id", F.inline(decontamination.leaked_passages(F.col("text"), b)))
-    assert sorted(map(tuple, leaks(benchmark).fillna(0).collect())) == [(0, "a", 0, 10, 0), (1, "a", 1, 11, 0), (1, "a", 12, 22, 0)]
+    assert sorted(map(tuple, leaks(benchmark).fillna(0).collect())) == [
+        (0, "a", 0, 10, 0), (0, "short", 0, 2, 0), (1, "a", 1, 11, 0), (1, "a", 12, 22, 0), (1, "short", 1, 3, 0), (1, "short", 12, 14, 0),
+        (4, "short", 0, 2, 0)]
     assert leaks(benchmark.limit(0)).count() == 0
 
 
