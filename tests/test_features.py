@@ -1,10 +1,13 @@
 import datetime as dt
+from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from txwatch.functions.columns import SILVER_COLUMNS
-from txwatch.operators.features import behavior_features
+from txwatch.operators.features import behavior_features, with_history
 from txwatch.plans import features
 
 SILVER = ("transaction_id string, customer_id string, transaction_timestamp timestamp, amount_eur double, "
@@ -74,3 +77,25 @@ def test_approx_quantiles_are_actual_values_within_rank_error(spark, sf_small):
             ranks = np.flatnonzero(values == got) + 1
             assert len(ranks), (r.feature, q)
             assert np.min(np.abs(ranks - q * len(values))) <= 0.001 * len(values) + 1
+
+
+def test_a_busy_second_and_day_are_shared_among_tasks(spark):
+    """One customer's day holds nearly all rows, and one of its seconds a tenth of them (made up for this test)."""
+    start = 1_704_067_200
+    rows = [(f"t{i:05}", "busy", start + (50_000 if i % 10 == 0 else i * 7 % 86_400), ("EE", "FI", None)[i % 3]) for i in range(20_000)]
+    rows += [(f"u{i}", "busy", start + day * 86_400, "DE") for i, day in enumerate((-40, -2, -1, 1, 2))] + [("v", "quiet", start, "EE")]
+    df = spark.createDataFrame(rows, "transaction_id string, customer_id string, event_epoch long, country string")
+    df = df.withColumn("transaction_timestamp", F.timestamp_seconds("event_epoch"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.transaction_id: r for r in with_history(df).withColumn("task", F.spark_partition_id()).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    held = Counter(r.task for r in got.values())
+    assert len(held) > 4 and max(held.values()) < len(rows) / 3
+    times, seen = sorted(s for _, c, s, _ in rows if c == "busy"), Counter()
+    for place, (tid, _, second, country) in enumerate(sorted((r for r in rows if r[1] == "busy"), key=lambda r: (r[2], r[0])), 1):
+        seen[country] += 1
+        row, upto = got[tid], bisect_right(times, second)
+        assert (row.customer_transaction_sequence, row.customer_country_sequence, row.historical_transaction_count) == (place, seen[country], place - 1)
+        assert (row.transaction_count_1h, row.transaction_count_24h) == (upto - bisect_left(times, second - 3600), upto - bisect_left(times, second - 86_400))

@@ -1,13 +1,15 @@
 """Per-customer behaviour features over the silver table.
 
 A customer's history is their rows ordered by transaction time, then by
-transaction id as text.  It is cut into UTC days, for all customers alike, so
-that a busy customer is shared among tasks:
-
-* The trailing 1-hour and 24-hour features see a day and the day before it,
-  which each row joins as context.
-* Positions in the history are positions in the day plus the rows of earlier
-  days, from a table of daily counts.
+transaction id as text.  Rows are first counted per customer, second and
+country, and all windows run over these counts.  So a task's work depends on the
+seconds of a customer's day, never on how many rows fall into it, and each row
+only meets the rows of its own second:
+
+* The trailing 1-hour and 24-hour features of a second see its day and the day
+  before it.
+* A row's position in the history is its position within its second plus the
+  rows of earlier seconds.
 * The median of earlier amounts is found by ranges of the amounts.
 
 The trailing features never use a sliding frame, whose cost in Spark is rows x
@@ -27,7 +29,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.functions.columns import FEATURE_TABLE_COLUMNS
+from txwatch.functions.columns import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 from txwatch.functions.parsing import epoch_seconds
 from txwatch.operators.running_median import with_running_median
 
@@ -58,35 +60,8 @@ def _day() -> Column:
     return F.floor(F.col(EPOCH) / DAY)
 
 
-def with_sequences(df: DataFrame) -> DataFrame:
-    """Add the row's 1-based position in the customer's history, its position
-    among their rows with the same country (null is a country), and the number
-    of earlier rows.  Needs ``event_epoch``."""
-    days = df.groupBy(F.col(CUSTOMER).alias("_customer"), _day().alias("_on"), F.col(COUNTRY).alias("_country")).count()
-
-    def earlier(*keys: str) -> Column:
-        w = Window.partitionBy(*keys).orderBy("_on").rangeBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("count").over(w), F.lit(0))
-
-    days = days.select("_customer", "_on", "_country", earlier("_customer").alias("_rows"),
-                       earlier("_customer", "_country").alias("_same"))
-
-    def place(*keys: str) -> Column:
-        return F.row_number().over(Window.partitionBy(CUSTOMER, "_day", *keys).orderBy(TIME, F.col(TX_ID).cast("string")))
-
-    placed = df.withColumn("_day", _day()).withColumns({"_place": place(), "_country_place": place(COUNTRY)})
-    same_day = ((F.col(CUSTOMER) == F.col("_customer")) & (F.col("_day") == F.col("_on"))
-                & F.col(COUNTRY).eqNullSafe(F.col("_country")))
-    return placed.join(days, same_day).select(
-        *df.columns,
-        (F.col("_rows") + F.col("_place")).alias(SEQUENCE),
-        (F.col("_same") + F.col("_country_place")).alias(COUNTRY_SEQUENCE),
-        (F.col("_rows") + F.col("_place") - 1).alias(PRIOR_COUNT),
-    )
-
-
 def with_prior_median(df: DataFrame) -> DataFrame:
-    """Add the lower median of the customer's earlier amounts; needs the columns of :func:`with_sequences`."""
+    """Add the lower median of the customer's earlier amounts; needs the columns of :func:`with_history`."""
     return with_running_median(df, CUSTOMER, AMOUNT, PRIOR_COUNT, PRIOR_MEDIAN)
 
 
@@ -101,14 +76,13 @@ def is_new_country(sequence: Column, country_sequence: Column) -> Column:
     return F.when((sequence > 1) & (country_sequence == 1), F.lit(1)).otherwise(F.lit(0))
 
 
-def _seconds_upto(offset: int):
-    """Rows of the customer's two days whose whole second is <= s + offset (offset <= 0)."""
-    return Window.partitionBy(CUSTOMER, "_part").orderBy(EPOCH).rangeBetween(Window.unboundedPreceding, offset)
+def _seconds_upto(offset: int, *keys: str):
+    """Counts of the customer's two days whose second is <= s + offset (offset <= 0)."""
+    return Window.partitionBy(CUSTOMER, "_part", *keys).orderBy(EPOCH).rangeBetween(Window.unboundedPreceding, offset)
 
 
-def _trailing_count(seconds: int) -> Column:
-    """Customer rows whose second lies in [s - seconds, s], the row itself and same-second rows included."""
-    return F.count(F.lit(1)).over(_seconds_upto(0)) - F.count(F.lit(1)).over(_seconds_upto(-(seconds + 1)))
+def _rows_upto(offset: int, *keys: str) -> Column:
+    return F.coalesce(F.sum("_rows").over(_seconds_upto(offset, *keys)), F.lit(0))
 
 
 def _country_run_edges(seconds: int) -> dict[str, Column]:
@@ -127,16 +101,58 @@ def _distinct_countries(seconds: int) -> Column:
     return (F.sum("_run_start").over(_seconds_upto(0)) - ended).cast("int")
 
 
-def with_trailing_features(df: DataFrame) -> DataFrame:
-    """Add the counts of the last hour and day and the day's distinct countries.  Needs ``event_epoch``.
+def second_totals(df: DataFrame) -> DataFrame:
+    """One row per customer and second: the trailing features, the customer's earlier rows, and those by country.
 
-    Spark leaves out the windows of columns that the caller does not select.
+    Needs ``event_epoch``.  ``_earlier_by_country`` lists the countries of the
+    second, null included, with the customer's rows there before it.
     """
-    parts = df.withColumn("_part", F.explode(F.array(_day(), _day() + 1)))
+    seconds = df.groupBy(CUSTOMER, EPOCH, COUNTRY).agg(F.count(F.lit(1)).alias("_rows"))
+    parts = seconds.withColumn("_part", F.explode(F.array(_day(), _day() + 1)))
     # The customer's window comes first, so that one exchange serves all of them.
-    counted = parts.withColumns({"transaction_count_1h": _trailing_count(HOUR), "transaction_count_24h": _trailing_count(DAY)})
-    counted = counted.withColumns(_country_run_edges(DAY)).withColumn("distinct_countries_24h", _distinct_countries(DAY))
-    return counted.filter(F.col("_part") == _day()).drop("_part", "_run_start", "_run_end")
+    counted = parts.withColumns({
+        "transaction_count_1h": _rows_upto(0) - _rows_upto(-(HOUR + 1)),
+        "transaction_count_24h": _rows_upto(0) - _rows_upto(-(DAY + 1)),
+        "_earlier": _rows_upto(-1),
+        "_earlier_same": _rows_upto(-1, COUNTRY),
+    }).withColumns(_country_run_edges(DAY)).withColumn("distinct_countries_24h", _distinct_countries(DAY))
+    counted = counted.filter(F.col("_part") == _day())
+    # Rows before the two days come from daily counts.
+    days = seconds.groupBy(F.col(CUSTOMER).alias("_customer"), _day().alias("_on"), F.col(COUNTRY).alias("_country")).agg(F.sum("_rows").alias("_rows"))
+
+    def before(*keys: str) -> Column:
+        w = Window.partitionBy(*keys).orderBy("_on").rangeBetween(Window.unboundedPreceding, -2)
+        return F.coalesce(F.sum("_rows").over(w), F.lit(0))
+
+    days = days.select("_customer", "_on", "_country", before("_customer").alias("_before"), before("_customer", "_country").alias("_before_same"))
+    same_day = (F.col(CUSTOMER) == F.col("_customer")) & (F.col("_part") == F.col("_on")) & F.col(COUNTRY).eqNullSafe(F.col("_country"))
+    by_country = F.struct(COUNTRY, (F.col("_before_same") + F.col("_earlier_same")).alias("rows"))
+    common = ("transaction_count_1h", "transaction_count_24h", "distinct_countries_24h")
+    return counted.join(days, same_day).groupBy(CUSTOMER, EPOCH).agg(
+        *(F.max(c).alias(c) for c in common), F.max(F.col("_before") + F.col("_earlier")).alias("_earlier"),
+        F.collect_list(by_country).alias("_earlier_by_country"))
+
+
+def with_history(df: DataFrame) -> DataFrame:
+    """Add what a row's customer did before it.  Needs ``event_epoch``.
+
+    The row's 1-based position in the customer's history and among their rows
+    with the same country (null is a country), the number of earlier rows, the
+    counts of the last hour and day, and the day's distinct countries.  Spark
+    leaves out the windows of columns that the caller does not select.
+    """
+    def place(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(CUSTOMER, EPOCH, *keys).orderBy(TIME, F.col(TX_ID).cast("string")))
+
+    placed = df.withColumns({"_place": place(), "_country_place": place(COUNTRY)})
+    same = F.filter("_earlier_by_country", lambda c: c[COUNTRY].eqNullSafe(F.col(COUNTRY)))[0]["rows"]
+    return placed.join(second_totals(df), [CUSTOMER, EPOCH]).select(
+        *df.columns,
+        (F.col("_earlier") + F.col("_place")).alias(SEQUENCE),
+        (same + F.col("_country_place")).alias(COUNTRY_SEQUENCE),
+        (F.col("_earlier") + F.col("_place") - 1).alias(PRIOR_COUNT),
+        "transaction_count_1h", "transaction_count_24h", "distinct_countries_24h",
+    )
 
 
 def behavior_features(silver: DataFrame, columns: Iterable[str] = FEATURE_TABLE_COLUMNS) -> DataFrame:
@@ -150,10 +166,8 @@ def behavior_features(silver: DataFrame, columns: Iterable[str] = FEATURE_TABLE_
     columns = list(dict.fromkeys(columns))
     wanted = set(columns)
     df = with_event_epoch(silver)
-    if wanted & {"transaction_count_1h", "transaction_count_24h", "distinct_countries_24h"}:
-        df = with_trailing_features(df)
-    if wanted & {"amount_deviation_ratio", "is_new_country"}:
-        df = with_sequences(df).withColumn("is_new_country", is_new_country(F.col(SEQUENCE), F.col(COUNTRY_SEQUENCE)))
+    if wanted & set(FEATURE_COLUMNS):
+        df = with_history(df).withColumn("is_new_country", is_new_country(F.col(SEQUENCE), F.col(COUNTRY_SEQUENCE)))
     if "amount_deviation_ratio" in wanted:
         df = with_prior_median(df.select(*{*columns, CUSTOMER, AMOUNT, PRIOR_COUNT} - {"amount_deviation_ratio"}))
         df = df.withColumn("amount_deviation_ratio", amount_deviation_ratio(F.col(PRIOR_COUNT), F.col(PRIOR_MEDIAN)))

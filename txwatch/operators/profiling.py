@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions.columns import FEATURE_COLUMNS
-from txwatch.operators.ranking import value_ranks
 from txwatch.sources.tables import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -41,53 +40,21 @@ def null_counts(df: DataFrame, cols=FEATURE_COLUMNS) -> DataFrame:
     )
 
 
-def exact_quantiles(df: DataFrame, value: str, qs=QUARTILES) -> DataFrame:
-    """Linearly interpolated quantiles of a column, as one row ``p25, p50, ...``.
-
-    With sorted values x0..x(n-1) and pos = (n-1)q, a quantile is
-    x(floor pos) + (pos - floor pos)(x(floor pos + 1) - x(floor pos)).  The
-    order statistics are read from the distinct-value ranks, so no task ever
-    holds all values.
-    """
-    ranks = value_ranks(df, value)
-    n = F.col("n")
-
-    def at(rank):
-        hit = (F.col("below") <= rank) & (rank < F.col("below") + F.col("ties"))
-        return F.max(F.when(hit, F.col(value)))
-
-    aggs, outs = [], []
-    for q in qs:
-        name = f"p{int(round(q * 100))}"
-        pos = (n - 1) * F.lit(q)
-        lo = F.floor(pos)
-        hi = F.least(lo + 1, n - 1)
-        aggs += [at(lo).alias(f"{name}_lo"), at(hi).alias(f"{name}_hi"), F.max(pos - lo).alias(f"{name}_frac")]
-        outs.append((F.col(f"{name}_lo") + F.col(f"{name}_frac") * (F.col(f"{name}_hi") - F.col(f"{name}_lo"))).alias(name))
-    return ranks.agg(*aggs).select(*outs)
-
-
 def feature_stats(matrix: DataFrame, cols=FEATURE_COLUMNS) -> DataFrame:
     """Per feature: count, mean, sample deviation, min, exact quartiles, max.
 
-    The matrix is checkpointed first: each feature's exact quartiles start
-    with a small job, and those jobs then read the stored rows instead of
-    recomputing the matrix.
+    The matrix is checkpointed first, because it is read twice.
     """
-    matrix = cut_lineage(matrix.select(*cols))
-    values = _long(matrix, cols)
-    basic = values.groupBy("feature").agg(
+    matrix = cut_lineage(matrix.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    basic = _long(matrix, cols).groupBy("feature").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = None
-    for c in cols:
-        row = exact_quantiles(matrix.select(F.col(c).cast("double").alias(c)), c).withColumn("feature", F.lit(c))
-        quartiles = row if quartiles is None else quartiles.unionByName(row)
-    return basic.join(quartiles, "feature", "left").select(
+    quartiles = quartiles_by_group(matrix.withColumn("_all", F.lit(0)), "_all", cols)
+    return basic.join(quartiles.drop("mean"), "feature", "left").select(
         "feature", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 
