@@ -67,3 +67,14 @@ def test_scores_do_not_depend_on_partition_count(spark, sf_small):
     a = sorted(forest.score_with_forest(feats, nodes).collect())
     b = sorted(forest.score_with_forest(feats.repartition(5), nodes).collect())
     assert a == b
+
+
+def test_large_forests_are_applied_in_blocks_of_trees(spark, sf_small):
+    feats = forest.cut_lineage(model.features(spark, sf_small))
+    nodes = model.saved_forest(spark, sf_small)
+    whole = sorted(forest.score_with_forest(feats, nodes).collect())
+    assert len(forest._tree_blocks(nodes, 10_000)[0]) > 2
+    assert sorted(forest.score_with_forest(feats, nodes, most_nodes=10_000).collect()) == whole
+    few = nodes.filter("tree_id < 4")
+    assert len(forest._tree_blocks(few, 1)[0]) == 4
+    assert sorted(forest.score_with_forest(feats, few, most_nodes=1).collect()) == sorted(forest.score_with_forest(feats, few).collect())

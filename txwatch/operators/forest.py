@@ -7,9 +7,9 @@ by tree.  Every random choice comes from a hash of (seed, tree, node,
 purpose), so the same seed and data give identical trees on any cluster.
 
 The forest is a small table of nodes (at most trees x 511 rows).  Scoring
-checks that bound, broadcasts the nodes as dense arrays and walks all trees
-for a whole Arrow batch of rows at once with NumPy inside ``mapInPandas``;
-the rows themselves are never shuffled.
+broadcasts the nodes as arrays and walks all trees for a whole Arrow batch of
+rows at once with NumPy inside ``mapInPandas``; the rows themselves are never
+shuffled.  A forest too large for one broadcast is applied in blocks of trees.
 """
 
 from __future__ import annotations
@@ -30,16 +30,16 @@ from txwatch.functions.forest_math import (
     max_depth,
     uniform,
 )
+from txwatch.sources.tables import cut_lineage
 
 N_TREES = 300
 SAMPLE_SIZE = 256
 SEED = 42
 
 NODE_SCHEMA = "tree_id int, node_id int, feature int, threshold double, n_samples int, path_length bigint"
-SCORE_SCHEMA = "transaction_id string, anomaly_score_raw double"
 
-# Largest forest the scorer will broadcast: 300 full trees of depth 8 are
-# 153,300 nodes, about 4 MB as arrays.
+# Most nodes that are broadcast at once: 300 full trees of depth 8 are
+# 153,300 nodes, about 5 MB as arrays.
 MAX_BROADCAST_NODES = 2_000_000
 
 
@@ -133,80 +133,88 @@ def fit_isolation_forest(matrix: DataFrame, cols=FEATURE_COLUMNS, id_col: str =
     return assigned.select("tree_id", "slot", *cols).groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
 
 
+def _tree_blocks(nodes: DataFrame, most_nodes: int) -> tuple[list[tuple[int, int]], int, int]:
+    """Ranges of tree ids with at most ``most_nodes`` nodes each (or one tree), the number of trees, and their sample size."""
+    root = F.max(F.when(F.col("node_id") == 0, F.col("n_samples")))
+    trees = nodes.groupBy("tree_id").agg(F.count(F.lit(1)).alias("size"), root.alias("samples")).orderBy("tree_id").collect()
+    if not trees:
+        raise ValueError("the forest has no nodes")
+    blocks, held = [], most_nodes
+    for tree in trees:
+        held += tree["size"]
+        if held > most_nodes:
+            blocks.append([tree.tree_id, tree.tree_id])
+            held = tree["size"]
+        blocks[-1][1] = tree.tree_id
+    return [tuple(b) for b in blocks], len(trees), max(tree.samples for tree in trees)
+
+
 def _forest_arrays(nodes: DataFrame) -> dict:
-    count = nodes.count()
-    if count > MAX_BROADCAST_NODES:
-        raise ValueError(f"forest has {count} nodes; more than {MAX_BROADCAST_NODES} will not be broadcast")
+    """The nodes as arrays in order of tree and node; children are places in the arrays, and leaves have none."""
     pdf = nodes.select("tree_id", "node_id", "feature", "threshold", "n_samples", "path_length").toPandas()
-    if pdf.empty:
-        raise ValueError("the forest has no nodes")
-    trees = sorted(pdf["tree_id"].unique())
-    tree_index = {t: i for i, t in enumerate(trees)}
-    width = int(pdf["node_id"].max()) + 1
-    feature = np.full((len(trees), width), -1, dtype=np.int64)
-    threshold = np.zeros((len(trees), width), dtype=np.float64)
-    length = np.zeros((len(trees), width), dtype=np.int64)
-    t = pdf["tree_id"].map(tree_index).to_numpy()
-    nid = pdf["node_id"].to_numpy(dtype=np.int64)
-    present = set(zip(t.tolist(), nid.tolist()))
-    has_children = np.array([(a, 2 * b + 1) in present and (a, 2 * b + 2) in present for a, b in zip(t, nid)], dtype=bool)
+    pdf = pdf.sort_values(["tree_id", "node_id"])
+    tree, node = pdf["tree_id"].to_numpy(np.int64), pdf["node_id"].to_numpy(np.int64)
+    keys = (tree << 33) + node
+    left = np.searchsorted(keys, (tree << 33) + 2 * node + 1)
+    has_children = np.isin((tree << 33) + 2 * node + 1, keys) & np.isin((tree << 33) + 2 * node + 2, keys)
     inner = (pdf["feature"].notna() & pdf["threshold"].notna()).to_numpy() & has_children
-    feature[t[inner], nid[inner]] = pdf.loc[inner, "feature"].astype("int64").to_numpy()
-    threshold[t[inner], nid[inner]] = pdf.loc[inner, "threshold"].astype("float64").to_numpy()
     # A leaf without a stored path length gets depth + c(n_samples), its depth
     # being known from the heap number.
-    depth_of = np.floor(np.log2(nid + 1)).astype(np.int64)
-    derived = [int(round((d + average_path_length(int(n))) * PATH_UNITS)) for d, n in zip(depth_of, pdf["n_samples"])]
-    stored = pdf["path_length"].astype("float64").to_numpy()
-    leaf_length = np.where(np.isnan(stored), np.array(derived, dtype=np.float64), stored).astype(np.int64)
-    length[t[~inner], nid[~inner]] = leaf_length[~inner]
-    roots = pdf[pdf["node_id"] == 0]["n_samples"]
-    psi = int(roots.max())
-    depth = int(np.floor(np.log2(width))) if width > 1 else 0
-    return {"feature": feature, "threshold": threshold, "length": length, "psi": psi, "depth": depth}
+    depth = np.floor(np.log2(node + 1)).astype(np.int64)
+    derived = [round((d + average_path_length(n)) * PATH_UNITS) for d, n in zip(depth.tolist(), pdf["n_samples"].tolist())]
+    length = pdf["path_length"].astype("Int64").fillna(pd.Series(derived, index=pdf.index, dtype="Int64")).to_numpy(np.int64)
+    return {"feature": np.where(inner, pdf["feature"].fillna(-1).to_numpy(np.int64), -1),
+            "threshold": pdf["threshold"].fillna(0.0).to_numpy(np.float64),
+            "left": np.where(inner, left, 0), "length": np.where(inner, 0, length),
+            "roots": np.flatnonzero(node == 0), "depth": int(depth.max())}
 
 
 def path_length_sums(forest: dict, x: np.ndarray) -> np.ndarray:
     """Sum over trees of the leaf path length of each row, in 1e-9 units."""
-    feature, threshold, length = forest["feature"], forest["threshold"], forest["length"]
-    n_trees = feature.shape[0]
     rows = np.arange(len(x))[:, None]
-    trees = np.arange(n_trees)[None, :]
-    node = np.zeros((len(x), n_trees), dtype=np.int64)
+    node = np.repeat(forest["roots"][None, :], len(x), axis=0)
     for _ in range(forest["depth"]):
-        f = feature[trees, node]
+        f = forest["feature"][node]
         inner = f >= 0
-        value = x[rows, np.where(inner, f, 0)]
-        right = value > threshold[trees, node]
-        node = np.where(inner, 2 * node + 1 + right, node)
-    return length[trees, node].sum(axis=1)
+        right = x[rows, np.where(inner, f, 0)] > forest["threshold"][node]
+        # The right child follows the left one, because nodes are in order of their numbers.
+        node = np.where(inner, forest["left"][node] + right, node)
+    return forest["length"][node].sum(axis=1)
 
 
 def score_with_forest(matrix: DataFrame, nodes: DataFrame, cols=FEATURE_COLUMNS,
-                      id_col: str = "transaction_id") -> DataFrame:
-    """``transaction_id, anomaly_score_raw``: 2^(-mean path length / c(psi))."""
+                      id_col: str = "transaction_id", most_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
+    """``transaction_id, anomaly_score_raw``: 2^(-mean path length / c(psi)).
+
+    A forest of more than ``most_nodes`` nodes is applied in blocks of trees, one
+    after the other, and each row's path lengths are added up.
+    """
     cols = list(cols)
     ship_to_executors()
-    spark = matrix.sparkSession
-    forest = _forest_arrays(nodes)
-    shared = spark.sparkContext.broadcast(forest)
-    n_trees = forest["feature"].shape[0]
-    norm = average_path_length(forest["psi"])
-
-    def score(batches):
-        f = shared.value
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            sums = path_length_sums(f, x)
-            if norm == 0.0:
-                scores = np.full(len(x), 0.5)
-            else:
-                mean = sums / (n_trees * PATH_UNITS)
-                scores = np.power(2.0, -mean / norm)
-            yield pd.DataFrame({"transaction_id": pdf[id_col].astype(object), "anomaly_score_raw": scores})
-
-    inputs = matrix.select(F.col(id_col).cast("string").alias(id_col), *[finite_or_zero(F.col(c)).alias(c) for c in cols])
-    return inputs.mapInPandas(score, SCORE_SCHEMA)
+    blocks, n_trees, psi = _tree_blocks(nodes, most_nodes)
+    norm = average_path_length(psi)
+    rows = matrix.select(F.col(id_col).cast("string").alias("transaction_id"), *[finite_or_zero(F.col(c)).alias(c) for c in cols],
+                         F.lit(0).cast("long").alias("_length"))
+
+    def walk(shared, kept: list[str]):
+        def add(batches):
+            for pdf in batches:
+                pdf["_length"] += path_length_sums(shared.value, pdf[cols].to_numpy(dtype=float))
+                yield pdf[kept]
+
+        return add
+
+    for block, (first, last) in enumerate(blocks, 1):
+        shared = matrix.sparkSession.sparkContext.broadcast(_forest_arrays(nodes.filter(F.col("tree_id").between(first, last))))
+        kept = rows.columns if block < len(blocks) else ["transaction_id", "_length"]
+        rows = rows.mapInPandas(walk(shared, kept), rows.select(kept).schema)
+        if block < len(blocks):
+            # One block of trees at a time is held by the executors.
+            rows = cut_lineage(rows)
+            shared.destroy()
+    mean = F.col("_length") / (n_trees * PATH_UNITS)
+    score = F.pow(F.lit(2.0), -mean / norm) if norm else F.lit(0.5)
+    return rows.select("transaction_id", score.alias("anomaly_score_raw"))
 
 
 __all__ = [
