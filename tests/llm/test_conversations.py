@@ -60,7 +60,7 @@ def turns(spark):
 
 def test_reports_of_odd_conversations(spark, turns):
     wanted = spark.createDataFrame([(1,), (2,), (3,), (None,), (9,), (9,)], "conv_id long")
-    digest = lambda text: sha256(text.encode()).hexdigest()
+    digest = lambda text: sha256(text.encode()).hexdigest()
     assert sorted(map(tuple, repair.repair_report(turns, wanted).collect()), key=str) == sorted([
         (1, 0, 0, 0, 0, 0, 0, "KKK", digest("system:Be kind.\nuser:Hi?\nassistant:Hello.")),
         (2, 2, 1, 1, 1, 2, 11, "KDDK", digest("user:Hi?\nassistant:Well")),

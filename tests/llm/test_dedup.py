@@ -33,7 +33,7 @@ def test_exact_duplicates_of_odd_rows(spark):
 
 
 def test_simhash_of_short_texts():
-    whole = lambda text: xxhash.xxh64_intdigest(text, 42)
+    whole = lambda text: xxhash.xxh64_intdigest(text, 42)
     assert simhash_dedup.simhash(None) == simhash_dedup.simhash(" \n") == 0
     assert simhash_dedup.simhash("One  tWo") == whole("one two")
     a, b = whole("a b c"), whole("b c É")
@@ -55,7 +55,7 @@ def test_near_duplicates_match_brute_force(spark):
         for j in range(i):
             if (v ^ values[j]).bit_count() <= 2 and root[i] != root[j]:
                 root = [root[i] if r == root[j] else r for r in root]
-    groups = lambda keys: sorted(sorted(v for v, k in zip(signed, keys) if k == key) for key in set(keys))
+    groups = lambda keys: sorted(sorted(v for v, k in zip(signed, keys) if k == key) for key in set(keys))
     assert groups([label.get(v, v) for v in signed]) == groups(root)
 
 

@@ -69,8 +69,8 @@ def test_scores_match_the_multinomials(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     grams = [(t or "").split() + list(zip((t or "").split(), [*(t or "").split()[1:], None])) for t in texts]
     corpus, trusted = Counter(g for gs in grams for g in gs), Counter(g for gs in grams[:2] for g in gs)
-    share = lambda g: corpus[g] / corpus.total()
-    ratio = lambda g: math.log((trusted[g] + 3 * share(g)) / (trusted.total() + 3) / share(g))
+    share = lambda g: corpus[g] / corpus.total()
+    ratio = lambda g: math.log((trusted[g] + 3 * share(g)) / (trusted.total() + 3) / share(g))
     got = sorted(quality_rules.judged(docs, docs.filter("doc_id < 2").union(docs.filter("doc_id = 0"))).collect())
     assert np.allclose([r.score for r in got], [sum(map(ratio, gs)) / (len(gs) + quality_rules.NEUTRAL_NGRAMS) for gs in grams])
 

@@ -94,7 +94,7 @@ def test_leaks_in_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     benchmark = spark.createDataFrame([("a", item), ("a", item), (None, None), ("short", "one two")], "item_id string, text string")
     docs = spark.createDataFrame([(1, f"x, {item.upper()}. y {item}"), (2, None), (3, ""), (4, "one two"), (None, item)], "doc_id int, text string")
-    leaks = lambda b: docs.select("doc_id", F.inline(decontamination.leaked_passages(F.col("text"), b)))
+    leaks = lambda b: docs.select("doc_id", F.inline(decontamination.leaked_passages(F.col("text"), b)))
     assert sorted(map(tuple, leaks(benchmark).fillna(0).collect())) == [
         (0, "a", 0, 10, 0), (0, "short", 0, 2, 0), (1, "a", 1, 11, 0), (1, "a", 12, 22, 0), (1, "short", 1, 3, 0), (1, "short", 12, 14, 0),
         (4, "short", 0, 2, 0)]

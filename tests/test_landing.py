@@ -2,6 +2,7 @@ import os
 
 from txwatch.operators.quality import json_field_inventory, malformed_lines
 from txwatch.sources.landing import landed_records, load_landed_files, read_bronze
+from txwatch.sources.tables import TableStore
 
 # Made-up landed lines and the (transaction_id, customer_id, amount_eur) expected
 # of each; None where the line is no JSON object, "blank" where it gives no row.
@@ -44,8 +45,7 @@ def test_audits_accept_only_whole_objects(spark):
 
 
 def test_late_files_load_once_under_their_own_names(spark, tmp_path):
-    root, bronze, checkpoint = (str(tmp_path / d) for d in ("landing", "bronze", "checkpoint"))
-    os.makedirs(root)
+    root, store = str(tmp_path), TableStore.fresh(spark, "late")
 
     def land(name: str, days_old: int) -> None:
         path = os.path.join(root, name)
@@ -55,8 +55,8 @@ def test_late_files_load_once_under_their_own_names(spark, tmp_path):
         os.utime(path, (when, when))
 
     def names() -> list[str]:
-        load_landed_files(spark, root, bronze, checkpoint, "/mnt/")
-        return sorted(r.source_file for r in read_bronze(spark, bronze).collect())
+        load_landed_files(store, root, "/mnt/")
+        return sorted(r.source_file for r in read_bronze(store).collect())
 
     land("new one.json", 0)
     assert names() == ["/mnt/new one.json"]

@@ -249,9 +249,9 @@ def collocations(counts: DataFrame, most: int = PHRASES_PER_LANGUAGE) -> DataFra
     lowest, and ``n`` all words of the language.  The score is 2a / (l + r) in
     millionths.  Phrases that mostly occur inside one longer phrase are left out.
     """
-    exact = lambda column: F.col(column).cast("decimal(19,0)")
+    exact = lambda column: F.col(column).cast("decimal(19,0)")
     long = counts.filter("words > 1").select("lang", "words", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("parts"))
-    run = lambda start, size: F.array_join(F.slice("parts", start, size), " ")
+    run = lambda start, size: F.array_join(F.slice("parts", start, size), " ")
 
     def part(name: str) -> DataFrame:
         return counts.filter(f"words BETWEEN 1 AND {MOST_WORDS - 1}").select("lang", F.col("phrase").alias(f"{name}_phrase"), F.col("count").alias(name))

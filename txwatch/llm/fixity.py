@@ -30,7 +30,7 @@ def record_hashes(records: DataFrame, payload: str = "payload") -> DataFrame:
 
 def merkle_levels(hashes: DataFrame, levels: int, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT) -> DataFrame:
     """All tree nodes: ``file``, ``level`` (0: leaf ranges), ``place`` in the level and ``digest``."""
-    children = lambda *key: F.sha2(F.concat_ws("\n", F.transform(
+    children = lambda *key: F.sha2(F.concat_ws("\n", F.transform(
         F.sort_array(F.collect_list(F.struct(*key, "digest"))), lambda c: F.concat_ws(":", c[key[0]], c["digest"]))), 256)
     level = hashes.withColumn("place", F.floor(F.col("offset") / range_bytes)).groupBy("file", "place").agg(
         children("offset").alias("digest"))

@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     everything = Window.partitionBy(F.lit(0))
     # Once the sources that fill up first are full, the others share what is left.
     earlier = everything.orderBy(F.col("most") / F.col("weight"), "number").rowsBetween(Window.unboundedPreceding, -1)
-    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
     order = everything.orderBy(F.col("source").asc_nulls_last())
     left = F.sum("source_size").over(everything) * share - before("most")
     return (
@@ -123,7 +123,7 @@ def word_positions(sizes: DataFrame) -> DataFrame:
     """Add ``start``: the number of words before each document in its source's stream."""
     lanes = 1 + isqrt(sizes.count())
     laned = sizes.withColumn("lane", F.pmod("key", F.lit(lanes)))
-    before = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
     offsets = laned.groupBy("number", "lane").agg(F.sum("size").alias("words")).select(
         "number", "lane", F.coalesce(F.sum("words").over(before("number").orderBy("lane")), F.lit(0)).alias("offset"))
     inner = F.coalesce(F.sum("size").over(before("number", "lane").orderBy("key", "row")), F.lit(0))

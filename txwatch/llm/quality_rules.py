@@ -58,14 +58,14 @@ def repeated_words(hashes: Column, window: int = WINDOW_WORDS) -> Column:
     keys = F.transform(starts, lambda h, i: F.xxhash64(h, *(F.get(hashes, i + j) for j in range(1, window))))
 
     def again(rows: Column) -> Column:
-        same = lambda row, i: row["key"].eqNullSafe(F.get(rows, i)["key"])
+        same = lambda row, i: row["key"].eqNullSafe(F.get(rows, i)["key"])
         return F.filter(rows, lambda row, i: same(row, i - 1) | same(row, i + 1))
 
     def covered(keys: Column) -> Column:
         placed = F.sort_array(F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("at"))))
         places = F.sort_array(F.transform(_with(placed, again), lambda row: row["at"]))
         start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("words"))
-        add = lambda done, at: F.struct((at + window).alias("end"), (done["words"] + window - F.greatest(done["end"] - at, F.lit(0))).alias("words"))
+        add = lambda done, at: F.struct((at + window).alias("end"), (done["words"] + window - F.greatest(done["end"] - at, F.lit(0))).alias("words"))
         return F.aggregate(places, start, add, lambda done: done["words"])
 
     # Most texts repeat no window and need no sorting.

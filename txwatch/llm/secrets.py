@@ -149,6 +149,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the three main kinds' spans, and all spans."""
     found = secret_spans(load_input(spark, data_dir, "documents"))
     main = F.filter("found", lambda s: s["place"] < len(RULES))
-    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *(count(r.kind) for r in RULES), F.sha2(_listed(main), 256).alias("base_sha256"),
                         _listed(F.col("found")).alias("spans"))

@@ -101,7 +101,7 @@ def host_distrust(pages: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         return pages.select("host", F.lit(0.0).alias("distrust")).limit(0)
     shares = stored(pages.groupBy("host").agg(*(F.avg(F.when(F.col("verdict") == v, 1.0).otherwise(0.0)).alias(v)
                                                for v in ("allow", "block"))), "host-seeds")
-    seeds = lambda v: shares.filter(F.col(v) > 0).select("host", F.col(v).alias("seed"))
+    seeds = lambda v: shares.filter(F.col(v) > 0).select("host", F.col(v).alias("seed"))
     # Against the links, a host passes distrust on evenly to all that link to it, as PageRank does forwards.
     incoming = links.groupBy("target").agg(F.sum("share").alias("total"))
     back = links.join(incoming, "target").select(F.col("target").alias("source"), F.col("source").alias("target"),

@@ -13,6 +13,7 @@ from txwatch.plans.features import FEATURES_SQL, features
 from txwatch.plans.scores import ranked_sql, run_scores
 from txwatch.sources.tables import TableStore, cut_lineage, load_input
 
+QUEUE = "analyst_queue"
 GOLD_COMMENT = "Ranked analyst queue: one row per transaction the model flags as an outlier."
 FILTER_COUNTRIES = ("DE", "EE")
 FILTER_TYPES = ("CARD_PAYMENT", "ONLINE_PURCHASE")
@@ -68,7 +69,7 @@ def gold_rows(spark: SparkSession, data_dir: str, version: str = alerts.DEFAULT_
 
 def publish_queue(queue: DataFrame, store: TableStore) -> DataFrame:
     """Overwrite the gold table (rows and schema) and read it back."""
-    return store.refresh(queue, "analyst_queue", GOLD_COMMENT)
+    return store.refresh(queue, QUEUE, GOLD_COMMENT)
 
 
 def publish_queue_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:

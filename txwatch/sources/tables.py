@@ -1,12 +1,21 @@
 """Table reads and writes.
 
-Stage tables are Parquet catalog tables whose files live under a *workspace*
-folder.  The workspace is taken from the session's ``spark.checkpoint.dir``,
+Stage tables are Parquet files under a *workspace* folder, known by name in the
+catalog.  The workspace is taken from the session's ``spark.checkpoint.dir``,
 which on a cluster names shared storage that every executor can reach; only
 when it is unset in a local session does the library pick a fresh local
-folder.  Each write goes to a new versioned folder and the catalog table is
-then pointed at it, so a table can be rebuilt from its own previous contents
-and readers never see a half-written folder.
+folder.  Files are never changed once written:
+
+* A table that is *refreshed* gets a new folder each time.  Its name is a view,
+  and one catalog change moves it from the old folder to the new one, so
+  readers always find a complete table.
+* A table that *grows* is partitioned.  New rows of a partition are written to a
+  folder of their own, which is registered when it is complete.  A partition
+  that is written again is switched, not doubled.
+
+Folders that a store wrote and then replaced are removed by the same store, one
+replacement later, so that running readers can finish.  Those of earlier runs
+are left to the storage's own retention rules.
 """
 
 from __future__ import annotations
@@ -17,6 +26,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Partition column of tables that grow batch by batch.
+BATCH = "batch"
 
 
 def workspace_dir(spark: SparkSession) -> str:
@@ -61,31 +74,47 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def refresh_table(
-    df: DataFrame,
-    name: str,
-    location: str,
-    comment: str | None = None,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Materialise ``df`` as catalog table ``name`` and return a scan of it.
+def _text(value: str | None) -> str:
+    """A SQL string literal."""
+    return "'" + (value or "").replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    The rows are written to a new folder under ``location``; the table is then
-    re-created over that folder, which replaces both its rows and its schema.
-    Because the old folder is left in place until the new one is complete, the
-    input of ``df`` may be the table itself.
-    """
-    spark = df.sparkSession
-    version_dir = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.format(fmt).mode("errorifexists").save(version_dir)
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The storage that holds ``path`` (local, HDFS or an object store) and the path for it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def _create_database(spark: SparkSession, name: str) -> None:
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=version_dir, source=fmt)
-    if comment:
-        escaped = comment.replace("'", "\\'")
-        spark.sql(f"COMMENT ON TABLE {_quote(name)} IS '{escaped}'")
-    return spark.read.table(name)
+
+
+def _point_view(spark: SparkSession, name: str, folder: str, comment: str | None) -> None:
+    """Make ``name`` show the files of ``folder``, with their schema, in one catalog change."""
+    files = f"SELECT * FROM parquet.`{folder}`"
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {_quote(name)} AS {files}")
+        return
+    _create_database(spark, name)
+    spark.sql(f"CREATE VIEW {_quote(name)} COMMENT {_text(comment)} AS {files}")
+
+
+def _new_version(df: DataFrame, name: str, location: str, comment: str | None) -> str:
+    """Write ``df`` to a new folder under ``location``, then point ``name`` at it; returns the folder."""
+    folder = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    _point_view(df.sparkSession, name, folder, comment)
+    return folder
+
+
+def refresh_table(df: DataFrame, name: str, location: str, comment: str | None = None) -> DataFrame:
+    """Materialise ``df`` as table ``name``, replacing its rows and schema, and return a scan of it.
+
+    The input of ``df`` may be the table itself.
+    """
+    _new_version(df, name, location, comment)
+    return df.sparkSession.read.table(name)
 
 
 def publish_table(df: DataFrame, name: str, location: str, comment: str | None = None) -> DataFrame:
@@ -105,6 +134,8 @@ class TableStore:
         self.spark = spark
         self.root = (root or os.path.join(workspace_dir(spark), "tables")).rstrip("/")
         self.namespace = namespace
+        self._written: dict[tuple, str] = {}
+        self._replaced: dict[tuple, str] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -121,8 +152,65 @@ class TableStore:
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/_checkpoints/{stream}"
 
+    def _replace(self, place: tuple, folder: str) -> None:
+        """Note that this store wrote ``folder`` for a table or partition.
+
+        The folder that it replaces stays until the next replacement, so that
+        readers can finish; the one before that is removed.
+        """
+        self._remove(self._replaced.pop(place, None))
+        if place in self._written:
+            self._replaced[place] = self._written[place]
+        self._written[place] = folder
+
+    def _remove(self, folder: str | None) -> None:
+        if folder:
+            files, path = _file_system(self.spark, folder)
+            files.delete(path, True)
+
+    def remove_replaced(self) -> None:
+        """Remove all replaced folders that this store wrote; for when nobody reads them any more."""
+        while self._replaced:
+            self._remove(self._replaced.popitem()[1])
+
     def refresh(self, df: DataFrame, table: str, comment: str | None = None) -> DataFrame:
-        return refresh_table(df, self.name(table), self.location(table), comment)
+        """Replace a table's rows and schema and return a scan of it."""
+        self._replace((table,), _new_version(df, self.name(table), self.location(table), comment))
+        return self.read(table)
+
+    def put(self, df: DataFrame, table: str, partition: str, comment: str | None = None) -> None:
+        """Replace the partitions of a growing table that ``df`` has rows for; other partitions stay.
+
+        ``partition`` is a column of whole numbers.  A table that does not exist
+        is created with the other columns of ``df``.
+        """
+        folder = f"{self.location(table)}/p-{uuid.uuid4().hex}"
+        df.write.partitionBy(partition).parquet(folder)
+        name = _quote(self.name(table))
+        if not self.exists(table):
+            _create_database(self.spark, self.name(table))
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != partition)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `{partition}` BIGINT) USING parquet "
+                           f"PARTITIONED BY (`{partition}`) COMMENT {_text(comment)} LOCATION '{self.location(table)}'")
+        known = self.partitions(table)
+        files, path = _file_system(self.spark, folder)
+        found = [status.getPath().getName() for status in files.listStatus(path)]
+        for entry in found:
+            if not entry.startswith(f"{partition}="):
+                continue
+            value = int(entry.split("=")[1])
+            change = "PARTITION ({0}) SET LOCATION '{1}'" if value in known else "ADD PARTITION ({0}) LOCATION '{1}'"
+            self.spark.sql(f"ALTER TABLE {name} " + change.format(f"`{partition}`={value}", f"{folder}/{entry}"))
+            self._replace((table, value), f"{folder}/{entry}")
+
+    def append(self, df: DataFrame, table: str, comment: str | None = None) -> None:
+        """Add rows to a growing table as its next batch."""
+        batch = max(self.partitions(table), default=-1) + 1 if self.exists(table) else 0
+        self.put(df.withColumn(BATCH, F.lit(batch)), table, BATCH, comment)
+
+    def partitions(self, table: str) -> set[int]:
+        """Numbers of a growing table's partitions."""
+        return {int(row[0].split("=")[1]) for row in self.spark.sql(f"SHOW PARTITIONS {_quote(self.name(table))}").collect()}
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.table(self.name(table))
