@@ -79,7 +79,7 @@ def _text(value: str | None) -> str:
     return "'" + (value or "").replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _file_system(spark: SparkSession, path: str) -> tuple:
+def file_system(spark: SparkSession, path: str) -> tuple:
     """The storage that holds ``path`` (local, HDFS or an object store) and the path for it."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
@@ -165,7 +165,7 @@ class TableStore:
 
     def _remove(self, folder: str | None) -> None:
         if folder:
-            files, path = _file_system(self.spark, folder)
+            files, path = file_system(self.spark, folder)
             files.delete(path, True)
 
     def remove_replaced(self) -> None:
@@ -193,7 +193,7 @@ class TableStore:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `{partition}` BIGINT) USING parquet "
                            f"PARTITIONED BY (`{partition}`) COMMENT {_text(comment)} LOCATION '{self.location(table)}'")
         known = self.partitions(table)
-        files, path = _file_system(self.spark, folder)
+        files, path = file_system(self.spark, folder)
         found = [status.getPath().getName() for status in files.listStatus(path)]
         for entry in found:
             if not entry.startswith(f"{partition}="):
