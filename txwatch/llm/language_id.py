@@ -94,9 +94,10 @@ def training_sample(docs: DataFrame, usable: Column, id_col: str, text_col: str,
     Texts are drawn by a hash of their id.  A share of each language is drawn
     first, so that choosing the exact number never sorts a whole language.
     """
-    labelled = docs.filter(usable & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+    known = docs.filter(usable & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    labelled = known.select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.lit("sample")).alias("draw"))
-    counts = stored(docs.filter(usable & F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).count(), "language-counts")
+    counts = stored(known.groupBy(F.col(lang_col).alias("lang")).count(), "language-counts")
     drawn = F.pmod("draw", F.lit(1 << 30)) < F.lit(4 * per_language) / F.col("count") * (1 << 30)
     order = Window.partitionBy("lang").orderBy("draw", F.xxhash64("text"))
 
