@@ -59,7 +59,8 @@ def sharded(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id", t
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col), F.lit("shard"))
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
-    docs = docs.drop("shard", "shard_bytes", "text_bytes").select("*", key.alias("_key"), size.alias("text_bytes"))
+    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "shard_bytes", "text_bytes"))).alias("_doc"),
+                       key.alias("_key"), size.alias("text_bytes"))
     keys = _key_bytes(docs)
     crowded = keys.filter((F.col("bytes") > limit) & (F.col("rows") > 1)).select(F.col("_key").alias("_crowded"))
     if not crowded.isEmpty():
@@ -78,7 +79,8 @@ def sharded(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id", t
     named = broadcast_if_small(large.select(F.col("shard").alias("_large")))
     found = docs.join(named, _prefix(F.col("_key"), 64) == F.col("_large"), "left")
     cell = F.when(F.col("_large").isNull(), F.concat(F.lit("p"), _prefix(F.col("_key"), bits))).otherwise(F.concat(F.lit("w"), "_large"))
-    return found.withColumn("_cell", cell).join(broadcast_if_small(table.withColumnRenamed("cell", "_cell")), "_cell").drop("_cell", "_large", "_key")
+    return found.withColumn("_cell", cell).join(broadcast_if_small(table.withColumnRenamed("cell", "_cell")), "_cell").select(
+        "_doc.*", "text_bytes", "shard", "shard_bytes")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
