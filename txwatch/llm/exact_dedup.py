@@ -144,11 +144,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     null text counts as empty, so null, empty and missing texts are one group.
     The smallest id of a group stays (a null id only if the group has no
     other).  Returns the id column, ``keep_id``, ``group_size``, ``kept`` and
-    ``text_sha256``.  Repeated rows of one id are counted one by one, and all
-    of them are kept if the id is.  Other columns are not read.  An empty
+    ``text_sha256``.  Repeated rows of one id are counted one by one, and only
+    one of them is kept.  Other columns are not read.  An empty
     table gives an empty result.
     """
-    marked = stored(marked_documents(docs, id_col, text_col), "dedup-marked")
+    marked = stored(marked_documents(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "dedup-marked")
     wanted = stored(marked.filter("suspect").select(F.col("id").alias("wanted")).distinct(), "dedup-suspects")
     # Compare whole texts: the grouping key is the text itself.
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -158,10 +158,12 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .filter("group_size > 1")
         .select(F.sha2("text", 256).alias("digest"), "keep_id", "group_size")
     )
+    # The row that stays: ids may repeat.
+    first = marked.filter("suspect").groupBy("digest").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("keep_row"))
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
-    return marked.join(groups, "digest", "left").select(
+    return marked.join(groups.join(first, "digest"), "digest", "left").select(
         F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("id").eqNullSafe(keep).alias("kept"), F.col("digest").alias("text_sha256"))
+        F.coalesce(F.col("row") == F.col("keep_row"), F.lit(True)).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
