@@ -43,6 +43,7 @@ MORE_RULES = (
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 _MOST_STRINGS = 64
+_MATCHES_PER_CHUNK = 256
 _SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
 
 
@@ -110,15 +111,24 @@ def rule_spans(text: Column, rule: Rule, place: int) -> Column:
     value = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else whole
     rows = F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(whole, F.length).alias("size"),
                         F.transform(value, F.length).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    none = F.array().cast(_SPANS)
+    length = lambda row: row["gap"] + F.coalesce(row["size"], F.lit(0))
 
     def add(done: Column, row: Column) -> Column:
-        begin = done["at"] + row["gap"]
-        end = begin + F.coalesce(row["size"], F.lit(0))
+        begin, end = done["at"] + row["gap"], done["at"] + length(row)
         span = F.array(F.struct(begin.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind")))
         return F.struct(end.alias("at"), F.when(row["value"] >= rule.least, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(rows, start, add, lambda done: done["spans"])
+    def add_chunk(done: Column, chunk: Column) -> Column:
+        spans = F.aggregate(chunk, F.struct(done["at"].alias("at"), none.alias("spans")), add, lambda inner: inner["spans"])
+        end = F.aggregate(chunk, done["at"], lambda at, row: at + length(row))
+        return F.struct(end.alias("at"), F.concat(done["chunks"], F.array(spans)).alias("chunks"))
+
+    # Adding to an array copies it, so matches are gathered in chunks.
+    last = F.floor((F.size(rows) - 1) / _MATCHES_PER_CHUNK).cast("int")
+    chunks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(rows, i * _MATCHES_PER_CHUNK + 1, F.lit(_MATCHES_PER_CHUNK)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("chunks"))
+    return F.aggregate(chunks, start, add_chunk, lambda done: F.flatten(done["chunks"]))
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES + MORE_RULES) -> DataFrame:
