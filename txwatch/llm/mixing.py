@@ -157,7 +157,10 @@ def _with_source(numbered: DataFrame, targets: DataFrame) -> DataFrame:
 
 def mixed_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """Per document: id, size, source_size, target and ``taken``, the words that the mix takes (repeats counted).
+    """Per document: id, size, source_size, target, ``taken`` and ``shards``.
+
+    ``taken`` counts the words that the mix takes, repeats included, and
+    ``shards`` lists the output shards that they were drawn into.
 
     A null text has no words; a null source is a source of its own.  Repeated
     rows are documents of their own.  An empty table gives an empty result.
@@ -167,9 +170,10 @@ def mixed_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     targets = stored(source_targets(numbered, weights), "mix-targets")
     sizes = _with_source(numbered, targets)
     taken = taken_ranges(sizes.select("row", "key", "number", "size"), targets).groupBy("row").agg(
-        F.sum(F.col("to") - F.col("from")).alias("taken"))
+        F.sum(F.col("to") - F.col("from")).alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
     return sizes.join(taken, "row", "left").select(
-        F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array().cast("array<long>")).alias("shards"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
