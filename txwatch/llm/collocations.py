@@ -38,9 +38,9 @@ SCORE_UNITS = 2_000_000
 CONTAINED_PERCENT = 80
 
 TABLE_BITS = 27
-SUMMARY_COUNTERS = 1 << 20
-TEXT_BYTES_PER_OWNER = 64 << 20
-_BLOCK_BYTES = 8 << 20
+SUMMARY_COUNTERS = 1 << 18
+TEXT_BYTES_PER_OWNER = 16 << 20
+_BLOCK_BYTES = 4 << 20
 # Pieces end at punctuation and line ends; bytes that UTF-8 never uses mark the ends of pieces and texts.
 _PIECE_ENDS, _PIECE, _TEXT = b".,;:!?\n\x0b\x0c\r", b"\xff", b"\xfe"
 _BYTES = bytes.maketrans(_PIECE_ENDS + b"\t", _PIECE * len(_PIECE_ENDS) + b" ")
