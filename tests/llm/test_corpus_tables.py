@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from concurrent.futures import ThreadPoolExecutor
+
+import regex
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
@@ -65,7 +69,7 @@ def test_mixed_texts_have_no_gaps(spark):
 
 def test_shards_fit_their_limit(spark):
     rows = [(i, "é" * (i % 50)) for i in range(2000)] + [(-1, "x" * 5000), (None, None), (7, "é" * 7)]
-    docs = spark.createDataFrame(rows, "doc_id int, text string").withColumn("shard", F.lit("old"))
+    docs = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("*", "'old' AS shard", "1 AS _key", "2 AS `a.b`")
     out = sharding.sharded(docs, limit=2000).collect()
     sums: dict = {}
     for r in out:
@@ -127,3 +131,34 @@ def test_totals_follow_changes_and_ignore_repeated_commits(spark, tmp_path):
         token_rollup.commit_batch(changes if batch == "2" else changes.limit(0), path, batch)
     got = {tuple(r) for r in token_rollup.totals(spark, path).collect()}
     assert got == {("s", "en", "v2", 1, 6), (None, None, "v1", 1, 0), ("t", "de", "v2", 1, 1)}
+
+
+def test_writers_at_once_lose_no_batch(spark, tmp_path):
+    """Also of two attempts at one batch, with different numbers, the first counts."""
+    path = str(tmp_path / "rollup")
+    changes = lambda tokens: spark.createDataFrame([("s", "en", "v1", 1, tokens)], "source string, lang string, tokenizer string, documents long, tokens long")
+    with ThreadPoolExecutor(8) as writers:
+        list(writers.map(lambda n: token_rollup.commit_batch(changes(10 ** n), path, f"batch {n}"), range(8)))
+    for n in range(8):
+        token_rollup.commit_batch(changes(7), path, f"batch {n}")
+    assert [tuple(r) for r in token_rollup.totals(spark, path).collect()] == [("s", "en", "v1", 8, 11_111_111)]
+
+
+def test_parts_of_long_texts_split_like_the_whole():
+    random.seed(8)
+    texts = ["\u4e2d" * 280_000, "word\n" * 60_000, "", "".join(random.choices(["a", "b ", "  ", "\n", "1", "'s", "!?", "\u00e9", "\t x"], k=300_000))]
+    for text in texts:
+        parts = list(token_rollup.text_parts(text))
+        assert "".join(parts) == text
+        assert [p for part in parts for p in regex.findall(token_rollup.SPLIT, part)] == regex.findall(token_rollup.SPLIT, text)
+    assert len(parts) > 3
+
+
+def test_shards_draw_their_sources_at_random(spark):
+    """Each output shard gets its own multinomial draw of the sources' blocks."""
+    targets = spark.createDataFrame([(1, 4_000_000, 6_000_000.0), (2, 4_000_000, 2_000_000.0)], "number int, source_size long, target double")
+    drawn = mixing.mix_slots(targets, 256, 500).groupBy("shard").pivot("number", [1, 2]).count().collect()
+    first, total = sum(r["1"] for r in drawn), sum(r["1"] + r["2"] for r in drawn)
+    assert len(drawn) == -(-total // 500) and abs(first / total - 0.75) < 0.001
+    spread = sum((r["1"] - first / len(drawn)) ** 2 for r in drawn) / len(drawn)
+    assert 0.5 < spread / (first / len(drawn)) < 2

@@ -26,9 +26,9 @@ def test_exact_duplicates_match_sql(spark, sf_medium):
 def test_exact_duplicates_of_odd_rows(spark):
     rows = [(4, "a b"), (2, "a \n\tb"), (2, "a \n\tb"), (7, None), (8, ""), (None, "lone"), (9, " "), (10, "A b"), (11, "x " * 40_000)]
     docs = spark.createDataFrame([(*r, "extra", 1) for r in rows], "doc_id int, text string, digest string, id int")
-    got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.duplicate_groups(docs).collect()}
-    assert got == {(4, 2, 3, False), (2, 2, 3, True), (7, 7, 2, True), (8, 7, 2, False), (None, None, 1, True),
-                   (9, 9, 1, True), (10, 10, 1, True), (11, 11, 1, True)}
+    got = sorted((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in exact_dedup.duplicate_groups(docs).collect())
+    assert got == [(0, None, 1, True), (2, 2, 3, False), (2, 2, 3, True), (4, 2, 3, False), (7, 7, 2, True), (8, 7, 2, False),
+                   (9, 9, 1, True), (10, 10, 1, True), (11, 11, 1, True)]
     assert exact_dedup.duplicate_groups(docs.limit(0)).count() == 0
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from txwatch.llm import decontamination, language_id, secrets
 
 
@@ -30,6 +31,28 @@ def test_texts_without_letters_are_undetermined(spark):
     assert docs.select(language_id.predicted_language(spark, F.col("text"), untrained).alias("p")).filter("p.lang = 'und'").count() == 7
 
 
+def test_scarce_labelled_texts_are_all_used(spark):
+    """Most labelled rows have no text, or no letter in it."""
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'xx' AS lang", "CASE WHEN id % 1000 = 0 THEN 'some words' WHEN id % 2 = 0 THEN '12' END AS text")
+    sample = language_id.training_sample(docs, F.lit(True), "doc_id", "text", "lang", 400)
+    assert sample.count() == 20
+
+
+def test_only_long_benchmark_passages_cost_a_document(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("the", "the"), ("long", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "the cat"), (2, f"the {item}"), (3, None), (4, "")], "doc_id int, text string").withColumn("leaks", F.lit(0))
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+
+
+def test_only_texts_in_a_known_language_stay(spark):
+    texts = ["hello there you", "what is this here", "some more words", None, "", "12 !?"]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)] * 3, "doc_id int, text string, lang string").withColumn("found", F.lit(1))
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -125,3 +148,11 @@ def test_secret_spans_match_a_plain_scan(spark):
     got = [(r.doc_id, [tuple(s) for s in r.found]) for r in secrets.secret_spans(docs).collect()]
     assert sorted(got, key=str) == sorted(((i, plain(t)) for i, t in rows), key=str)
     assert secrets.secret_spans(docs.limit(0)).count() == 0
+
+
+def test_many_secrets_in_one_text(spark):
+    """The time grows little faster than the number of made-up secrets."""
+    text = " ".join(["token=abcdef é"] * 32_000)
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    found = secrets.secret_spans(docs).first().found
+    assert len(found) == 32_000 and all((s.start, s.end) == (i * 15, i * 15 + 12) for i, s in enumerate(found))
