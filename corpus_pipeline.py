@@ -16,14 +16,16 @@ from txwatch.sources.tables import load_input
 
 #: Below this score a text fits no known language.
 LEAST_LANGUAGE_SCORE = 0.1
+#: Shorter benchmark passages do not show that a document leaks the benchmark.
+LEAST_LEAK_WORDS = 8
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: those without letters, or that fit none of the labelled languages."""
+    """Drop documents in no known language: those without letters (null and empty texts too), or that fit none of the labelled languages."""
     model = language_id.fit_documents(docs, ~language_id.held_out())
-    found = docs.withColumn("_found", language_id.predicted_language(spark, F.col("text"), model))
-    known = (F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).drop("_found")
+    found = docs.select(F.struct("*").alias("doc"), language_id.predicted_language(spark, F.col("text"), model).alias("found"))
+    known = (F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    return found.filter(known).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,17 +33,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows are told apart by a number of their own, so ids may repeat or be null.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-rows")
-    keyed = numbered.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"), "text")
+    numbered = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "near-rows")
+    keyed = numbered.select(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("key"), "doc.text")
     groups = simhash_dedup.near_duplicates(keyed, simhash_dedup.SHINGLE_WORDS, simhash_dedup.MAX_DISTANCE, "key")
-    dropped = stored(groups.filter("key._row != component_id._row").select("key._row"), "near-copies")
-    return numbered.join(broadcast_if_small(dropped), "_row", "left_anti").drop("_row")
+    dropped = stored(groups.filter("key.row != component_id.row").select("key.row"), "near-copies")
+    return numbered.join(broadcast_if_small(dropped), "row", "left_anti").select("doc.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    Items of a few words, such as "the", stand in clean documents too, so
+    passages under ``LEAST_LEAK_WORDS`` words cost no document.  Null and empty
+    texts hold no passage.
+    """
     leaks = decontamination.leaked_passages(F.col("text"), load_input(spark, sf_dir, "benchmark"))
-    return docs.withColumn("_leaks", leaks).filter(F.size("_leaks") == 0).drop("_leaks")
+    found = docs.select(F.struct("*").alias("doc"), leaks.alias("leaks"))
+    return found.filter(~F.exists("leaks", lambda p: p["end_word"] - p["start_word"] >= LEAST_LEAK_WORDS)).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
