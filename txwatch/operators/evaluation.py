@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.operators.ranking import above_cutoff, above_quantile
+from txwatch.operators.ranking import above_cutoff, above_quantile, with_running_sum
 
 NORMAL = "NORMAL"
 
@@ -79,3 +79,38 @@ def contamination_flag(contamination: float) -> Column:
 
 def cutoff_flag(cutoff: float, score: str = "anomaly_score_raw") -> Column:
     return above_cutoff(F.col(score), cutoff)
+
+
+def ranking_quality(scored: DataFrame, score: str = "anomaly_score_raw", actual: str = "actual_anomaly") -> DataFrame:
+    """One row: ``tested`` rows, ``anomalies`` among them, and ``roc_auc``.
+
+    ``roc_auc`` is the share of all pairs of an anomaly and a normal row in
+    which the anomaly scores higher, equal scores counting half; null if there
+    is no such pair.  The pairs are counted per distinct score, in whole numbers.
+    """
+    counts = scored.groupBy(score).agg(F.sum(actual).alias("_anomalies"), F.sum(1 - F.col(actual)).alias("_normal"))
+    upto = with_running_sum(counts, "_normal", [F.col(score)], "_upto")
+    whole = "decimal(19,0)"
+    halves = F.sum(F.col("_anomalies").cast(whole) * (2 * F.col("_upto") - F.col("_normal")).cast(whole))
+    totals = upto.agg(halves.alias("halves"), F.coalesce(F.sum("_anomalies"), F.lit(0)).alias("anomalies"),
+                      F.coalesce(F.sum("_normal"), F.lit(0)).alias("normal"))
+    pairs = F.col("anomalies").cast("double") * F.col("normal")
+    return totals.select((F.col("anomalies") + F.col("normal")).alias("tested"), "anomalies",
+                         F.when(pairs > 0, F.col("halves").cast("double") / 2 / pairs).alias("roc_auc"))
+
+
+def cutoff_outcomes(investigated: DataFrame, runs: int, risk: str = "ml_risk_score") -> DataFrame:
+    """What each risk cut-off would have cost in alerts and caught in anomalies.
+
+    ``investigated`` has one row per alert with its risk and ``actual_anomaly``;
+    ``runs`` is the number of scoring runs that the alerts come from.  One row
+    per distinct risk.
+    """
+    counts = investigated.groupBy(F.col(risk).alias("cutoff")).agg(
+        F.count(F.lit(1)).alias("_alerts"), F.sum("actual_anomaly").alias("_confirmed"))
+    highest_first = [F.col("cutoff").desc()]
+    summed = with_running_sum(with_running_sum(counts, "_alerts", highest_first, "alerts"), "_confirmed", highest_first, "confirmed")
+    total = counts.agg(F.sum("_confirmed").alias("_all"))  # one row
+    return summed.join(F.broadcast(total)).select(
+        "cutoff", "alerts", (F.col("alerts") / F.lit(runs)).alias("alerts_per_run"), "confirmed",
+        ratio(F.col("confirmed"), F.col("alerts")).alias("precision"), ratio(F.col("confirmed"), F.col("_all")).alias("recall"))

@@ -84,5 +84,28 @@ def rows_per_file(bronze: DataFrame) -> DataFrame:
     )
 
 
+def record_outcomes(bronze: DataFrame, silver: DataFrame, ranked: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Records per landing file and outcome, each record counted once.
+
+    A bronze record is ``rejected`` as invalid, ``repeated`` when another copy
+    of its transaction is kept in silver, or else that kept copy: ``queued`` or
+    ``cleared`` if it is in ``ranked`` (by its flag), ``unscored`` if not.  Lines
+    of ``waiting`` files count unless they are blank.  ``silver`` has each
+    transaction's id and the file of its kept copy, so repeated copies are what
+    remains of a file's valid records, and need not be told apart.
+    """
+    count = lambda found: F.count_if(found).cast("long")
+    typed = cast_transactions(bronze).select("source_file", F.coalesce(validity_condition(), F.lit(False)).alias("valid"))
+    files = typed.groupBy("source_file").agg(count(~F.col("valid")).alias("rejected"), count(F.col("valid")).alias("valid"))
+    flags = ranked.select("transaction_id", F.col("model_outlier_flag").alias("flag"))
+    kept = silver.join(flags, "transaction_id", "left").groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("kept"), count(F.col("flag").isNull()).alias("unscored"),
+        count(F.col("flag") == 0).alias("cleared"), count(F.col("flag") == 1).alias("queued"))
+    files = files.join(kept, "source_file", "left").withColumn("repeated", F.col("valid") - F.coalesce("kept", F.lit(0)))
+    outcomes = files.unpivot("source_file", ["rejected", "repeated", "unscored", "cleared", "queued"], "outcome", "records")
+    lines = waiting.filter(~F.col("body").rlike(r"^\s*$")).groupBy("source_file").agg(F.count(F.lit(1)).alias("records"))
+    return outcomes.filter("records > 0").unionByName(lines.withColumn("outcome", F.lit("waiting")))
+
+
 __all__ = ["duplicate_ids", "json_field_inventory", "line_problem", "malformed_lines", "parse_timestamp",
-           "rows_per_file"]
+           "record_outcomes", "rows_per_file"]

@@ -158,3 +158,34 @@ def with_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     placed = dealt.withColumn("_within", within).join(F.broadcast(starts), "_range")
     return placed.withColumn(name, (F.col("_start") + F.col("_within")).cast("int")).drop("_range", "_start", "_within")
+
+
+def with_running_sum(df: DataFrame, value: str, order: list[Column], name: str, group: str | None = None) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over a row and all rows before it in ``order``.
+
+    ``order`` must tell all rows apart and ``value`` is a count.  With ``group``,
+    a column without nulls, each group has sums of its own.  Rows are dealt to
+    tasks by ranges of the whole order, so a group of any size is shared.
+    """
+    order = [F.col(group), *order] if group else order
+    dealt = cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    # One row per task, so ordering and broadcasting the totals are bounded.
+    before = F.sum("_total").over(Window.orderBy("_range").rowsBetween(*upto)) - F.col("_total")
+    starts = dealt.groupBy("_range").agg(F.sum(value).alias("_total")).select("_range", before.alias("_start"))
+    within = dealt.withColumn("_within", F.sum(value).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(*upto)))
+    summed = within.join(F.broadcast(starts), "_range").withColumn(name, F.col("_start") + F.col("_within"))
+    summed = summed.drop("_range", "_start", "_within")
+    if not group:
+        return summed
+    earlier = summed.groupBy(group).agg(F.min(F.col(name) - F.col(value)).alias("_earlier"))
+    return summed.join(earlier, group).withColumn(name, F.col(name) - F.col("_earlier")).drop("_earlier")
+
+
+def with_group_ranks(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``df`` with ``below``, ``ties`` and ``n`` of its ``value`` column within each ``group``."""
+    distinct = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("ties"))
+    ranks = with_running_sum(distinct, "ties", [F.col(value)], "_upto", group)
+    sizes = distinct.groupBy(group).agg(F.sum("ties").alias("n"))
+    ranks = ranks.join(sizes, group).withColumn("below", F.col("_upto") - F.col("ties")).drop("_upto")
+    return df.join(ranks, [group, value])

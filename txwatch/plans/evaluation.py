@@ -14,7 +14,7 @@ from txwatch.plans.queue import GOLD_SQL, RANKED_SET_SQL, gold_rows, ranked_scor
 from txwatch.plans.scores import ranked_sql, run_scores
 from txwatch.plans.silver import FILTER_VALID_TRANSACTIONS_SQL, SILVER_SQL, bronze, silver
 from txwatch.plans.features import FEATURES_SQL
-from txwatch.sources.tables import cut_lineage
+from txwatch.sources.tables import cut_lineage, load_input
 
 SWEEP = (0.005, 0.01, 0.02, 0.03, 0.05, 0.1)
 VERSIONS = ("iforest-300t-v1", "iforest-300t-v2")
@@ -95,6 +95,20 @@ def compare_model_versions(spark: SparkSession, data_dir: str, versions=VERSIONS
                       evaluation.recall(tp, F.col("_fn")).alias("recall"), "shared_alerts")
 
 
+def calibrate_cutoff_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts, precision and recall of every risk cut-off over the queues of past runs.
+
+    An alert is investigated once, in the first run that queued it; the planted
+    label is the outcome.
+    """
+    history = load_input(spark, data_dir, "queue_history")
+    first = F.min(F.struct("scored_at", alerts.RISK))[alerts.RISK]
+    investigated = history.groupBy("transaction_id").agg(first.alias(alerts.RISK))
+    outcomes = silver(spark, data_dir).select("transaction_id", evaluation.actual_anomaly().alias("actual_anomaly"))
+    runs = history.select("scored_at").distinct().count()
+    return evaluation.cutoff_outcomes(investigated.join(outcomes, "transaction_id"), runs)
+
+
 def scenario_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.label_distribution(silver(spark, data_dir))
 
@@ -218,3 +232,15 @@ UNION ALL SELECT 'features', count(*), 0 FROM ({FEATURES_SQL}) f
 UNION ALL SELECT 'scored', count(*), count(*) FILTER (WHERE model_outlier_flag = 1) FROM ({RANKED_SET_SQL}) r
 UNION ALL SELECT 'queue', count(*), count(*) FILTER (WHERE model_outlier_flag = 1) FROM ({GOLD_SQL}) g
 """
+
+CALIBRATE_CUTOFF_SQL = f"""
+WITH first_runs AS (
+  SELECT transaction_id, min_by(ml_risk_score, scored_at) AS risk FROM queue_history GROUP BY transaction_id),
+investigated AS (SELECT risk, {_ACTUAL} AS a FROM first_runs JOIN ({SILVER_SQL}) s USING (transaction_id))
+SELECT c.risk AS cutoff, count(*) AS alerts,
+  count(*) / (SELECT count(DISTINCT scored_at) FROM queue_history) AS alerts_per_run,
+  CAST(sum(a) AS BIGINT) AS confirmed, sum(a) / count(*) AS precision,
+  coalesce(sum(a) / nullif((SELECT sum(a) FROM investigated), 0), 0.0) AS recall
+FROM (SELECT DISTINCT risk FROM investigated) c JOIN investigated i ON i.risk >= c.risk
+GROUP BY c.risk
+"""

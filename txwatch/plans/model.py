@@ -13,6 +13,8 @@ from txwatch.plans.features import FEATURE_MATRIX_SQL, features
 from txwatch.plans.queue import publish_queue
 from txwatch.sources.tables import TableStore, cut_lineage, load_input
 
+FOREST = "isolation_forest"
+CANDIDATE = "isolation_forest_candidate"
 FOREST_COMMENT = "Isolation forest: one row per tree node in heap numbering."
 
 
@@ -25,7 +27,7 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_and_store(matrix: DataFrame, store: TableStore, seed: int = forest.SEED) -> DataFrame:
     """Fit the forest on the matrix and store it as the ``isolation_forest`` table."""
     nodes = forest.fit_isolation_forest(matrix, seed=seed)
-    return store.refresh(nodes, "isolation_forest", FOREST_COMMENT)
+    return store.refresh(nodes, FOREST, FOREST_COMMENT)
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +102,47 @@ def backtest(matrix: DataFrame, month: str = "month") -> DataFrame:
         {"precision": evaluation.ratio(tp, F.col("alerts")), "recall": evaluation.ratio(tp, F.col("anomalies"))})
 
 
-def backtest_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall on months that the model was not trained on."""
+def _monthly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature matrix with the UTC month of each transaction, computed once."""
     table = features(spark, data_dir, ["transaction_id", "transaction_timestamp", "generated_scenario", *FEATURE_COLUMNS])
     month = F.trunc(utc_date("transaction_timestamp"), "month").alias("month")
     finite = [forest.finite_or_zero(F.col(c)).alias(c) for c in FEATURE_COLUMNS]
-    return backtest(cut_lineage(table.select("transaction_id", "generated_scenario", month, *finite)))
+    return cut_lineage(table.select("transaction_id", "generated_scenario", month, *finite))
+
+
+def backtest_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall on months that the model was not trained on."""
+    return backtest(_monthly_matrix(spark, data_dir))
+
+
+def replace_if_better(matrix: DataFrame, store: TableStore, month: str = "month", seed: int = forest.SEED) -> DataFrame:
+    """Fit a forest on all months but the newest, and use it if it ranks that month's anomalies better.
+
+    The forest in use is the store's ``isolation_forest`` table; the new one is
+    stored beside it, and takes its place only with a higher ``roc_auc``.  One row
+    per model, with ``in_use`` as it is afterwards.  A history of one month
+    can't be tested and raises an error, as an empty one does.
+    """
+    newest = matrix.agg(F.max(month)).first()[0]
+    fitted = forest.fit_isolation_forest(matrix.filter(F.col(month) < F.lit(newest)), seed=seed)
+    models = {"new": store.refresh(fitted, CANDIDATE, FOREST_COMMENT), "saved": store.read(FOREST)}
+    tested = matrix.filter(F.col(month) == F.lit(newest))
+    labels = tested.select("transaction_id", evaluation.actual_anomaly().alias("actual_anomaly"))
+    found = {name: tuple(evaluation.ranking_quality(labels.join(forest.score_with_forest(tested, nodes), "transaction_id")).first())
+             for name, nodes in models.items()}
+    new, saved = found["new"][-1], found["saved"][-1]
+    better = new is not None and new > saved
+    if better:
+        store.refresh(models["new"], FOREST, FOREST_COMMENT)
+    rows = [(name, *found[name], int(better == (name == "new"))) for name in models]
+    return matrix.sparkSession.createDataFrame(rows, "model string, tested long, anomalies long, roc_auc double, in_use int")
+
+
+def retrain_and_replace_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a forest on the past and let it replace the saved one if it does better on the newest month."""
+    store = TableStore.fresh(spark, "retrain")
+    store.refresh(saved_forest(spark, data_dir), FOREST, FOREST_COMMENT)
+    return replace_if_better(_monthly_matrix(spark, data_dir), store)
 
 
 # ---------------------------------------------------------------------------

@@ -178,11 +178,12 @@ class TableStore:
         self._replace((table,), _new_version(df, self.name(table), self.location(table), comment))
         return self.read(table)
 
-    def put(self, df: DataFrame, table: str, partition: str, comment: str | None = None) -> None:
+    def put(self, df: DataFrame, table: str, partition: str, comment: str | None = None) -> set[int]:
         """Replace the partitions of a growing table that ``df`` has rows for; other partitions stay.
 
         ``partition`` is a column of whole numbers.  A table that does not exist
-        is created with the other columns of ``df``.
+        is created with the other columns of ``df``.  Returns the numbers of the
+        partitions written.
         """
         folder = f"{self.location(table)}/p-{uuid.uuid4().hex}"
         df.write.partitionBy(partition).parquet(folder)
@@ -194,14 +195,22 @@ class TableStore:
                            f"PARTITIONED BY (`{partition}`) COMMENT {_text(comment)} LOCATION '{self.location(table)}'")
         known = self.partitions(table)
         files, path = file_system(self.spark, folder)
-        found = [status.getPath().getName() for status in files.listStatus(path)]
-        for entry in found:
-            if not entry.startswith(f"{partition}="):
-                continue
-            value = int(entry.split("=")[1])
-            change = "PARTITION ({0}) SET LOCATION '{1}'" if value in known else "ADD PARTITION ({0}) LOCATION '{1}'"
-            self.spark.sql(f"ALTER TABLE {name} " + change.format(f"`{partition}`={value}", f"{folder}/{entry}"))
-            self._replace((table, value), f"{folder}/{entry}")
+        entries = [status.getPath().getName() for status in files.listStatus(path)]
+        written = {int(e.split("=")[1]): f"{folder}/{e}" for e in entries if e.startswith(f"{partition}=")}
+        place = lambda value: f"PARTITION (`{partition}`={value})"
+        added = [f"{place(value)} LOCATION '{files}'" for value, files in written.items() if value not in known]
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        for value in written.keys() & known:
+            self.spark.sql(f"ALTER TABLE {name} {place(value)} SET LOCATION '{written[value]}'")
+        for value, files in written.items():
+            self._replace((table, value), files)
+        return set(written)
+
+    def rewrite(self, df: DataFrame, table: str, partition: str, values: set[int]) -> None:
+        """Make ``df`` the whole content of the partitions ``values``; those that it has no rows for are dropped."""
+        for value in sorted(values - self.put(df, table, partition)):
+            self.spark.sql(f"ALTER TABLE {_quote(self.name(table))} DROP IF EXISTS PARTITION (`{partition}`={value})")
 
     def append(self, df: DataFrame, table: str, comment: str | None = None) -> None:
         """Add rows to a growing table as its next batch."""
