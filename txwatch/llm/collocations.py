@@ -40,6 +40,8 @@ CONTAINED_PERCENT = 80
 TABLE_BITS = 27
 SUMMARY_COUNTERS = 1 << 18
 TEXT_BYTES_PER_OWNER = 16 << 20
+#: Spark hands tasks thousands of messages at once, so each is short.
+MESSAGE_HASHES = 512
 _BLOCK_BYTES = 4 << 20
 # Pieces end at punctuation and line ends; bytes that UTF-8 never uses mark the ends of pieces and texts.
 _PIECE_ENDS, _PIECE, _TEXT = b".,;:!?\n\x0b\x0c\r", b"\xff", b"\xfe"
@@ -149,7 +151,7 @@ def _send(sizes: tuple[int, int], table, owner_bits: int):
             hashes, counts = np.unique(np.concatenate(found), return_counts=True)
             owners = (hashes >> np.uint64(64 - owner_bits)).astype(np.int32)
             cuts = np.searchsorted(owners, np.arange(1 << owner_bits), "left").tolist() + [len(owners)]
-            parts = [(o, a, b) for o, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            parts = [(o, i, min(i + MESSAGE_HASHES, b)) for o, (a, b) in enumerate(zip(cuts, cuts[1:])) for i in range(a, b, MESSAGE_HASHES)]
             yield pa.RecordBatch.from_arrays([pa.array([o for o, _, _ in parts], pa.int32()), pa.array([hashes[a:b].tobytes() for _, a, b in parts], pa.binary()),
                                               pa.array([counts[a:b].astype(np.int32).tobytes() for _, a, b in parts], pa.binary())], schema=schema)
 
@@ -166,12 +168,14 @@ def _merge(least: int, owner_bits: int):
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Messages come sorted by owner; some are gathered before each merge."""
-        owner, summary, held = None, None, []
+        owner, summary, held, size = None, None, [], 0
 
         def flush() -> None:
+            nonlocal size
             if held:
                 summary.merge(np.concatenate([h for h, _ in held]), np.concatenate([c for _, c in held]))
                 held.clear()
+                size = 0
 
         for batch in batches:
             for message in zip(batch["owner"], batch["hashes"], batch["counts"]):
@@ -182,7 +186,8 @@ def _merge(least: int, owner_bits: int):
                         yield marks(owner, summary)
                     owner, summary = sender, Summary(least)
                 held.append((np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int32)))
-                if sum(len(h) for h, _ in held) >= SUMMARY_COUNTERS:
+                size += len(counts) // 4
+                if size >= SUMMARY_COUNTERS:
                     flush()
         flush()
         if summary:
