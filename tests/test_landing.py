@@ -1,7 +1,10 @@
 import os
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from txwatch.operators.quality import json_field_inventory, malformed_lines
-from txwatch.sources.landing import landed_records, load_landed_files, read_bronze
+from txwatch.sources.landing import further_fields, landed_records, load_landed_files, read_bronze, widen_bronze
 from txwatch.sources.tables import TableStore
 
 # Made-up landed lines and the (transaction_id, customer_id, amount_eur) expected
@@ -63,3 +66,44 @@ def test_late_files_load_once_under_their_own_names(spark, tmp_path):
     land("a+b%20.json", 400)
     assert names() == ["/mnt/a+b%20.json", "/mnt/new one.json"]
     assert names() == ["/mnt/a+b%20.json", "/mnt/new one.json"]
+
+
+# Made-up lines and the (channel, device) expected of each.
+DETAILS = [
+    ('{"channel": "web", "device": {"os": "a\\"b", "session": 12.50}}', ("web", ('a"b', "12.50"))),
+    ('{"channel": 7.10, "device": {}}', ("7.10", (None, None))),
+    ('{"channel": true, "device": "{\\"os\\": 1}"}', (None, None)),
+    ('{"channel": {"channel": "x"}, "device": [{"os": "x"}]}', (None, None)),
+    ('{"channel": ["a", "b"], "device": {"os": {"session": "y"}, "session": false}}', (None, (None, None))),
+    ('{"device": null, "memo": "\\"channel\\": \\"no\\"", "channel": ""}', ("", None)),
+    ('{"channel": " M\\u00e4rts :1 ", "x": {"device": {"os": "no"}}}', (" M\u00e4rts :1 ", None)),
+    ('{"channel": "web", "dev', (None, None)),
+    ("[1]", (None, None)),
+]
+
+
+def test_added_fields_keep_only_their_own_kind(spark):
+    fields = StructType.fromDDL("channel string, device struct<os: string, session: string>")
+    lines = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(DETAILS)], "i int, body string")
+    rows = lines.select("i", *further_fields(F.col("body"), fields)).orderBy("i").collect()
+    assert [(r.channel, r.device and tuple(r.device)) for r in rows] == [e for _, e in DETAILS]
+
+
+def test_a_widened_table_stays_wide(spark, tmp_path):
+    """Rows from before have nulls; loads after the change fill the new columns without being told."""
+    store = TableStore.fresh(spark, "widen")
+
+    def load(i: int) -> list[tuple]:
+        (tmp_path / f"{i}.json").write_text('{"transaction_id": "t%d", "channel": "c%d", "shop": "s%d"}\n' % (i, i, i))
+        load_landed_files(store, str(tmp_path))
+        rows = read_bronze(store)
+        return sorted(tuple(r) for r in rows.select("transaction_id", *rows.columns[10:]).collect())
+
+    assert load(1) == [("t1",)]
+    widen_bronze(store, "channel string")
+    assert load(2) == [("t1", None), ("t2", "c2")]
+    widen_bronze(store, "channel string, shop string")
+    assert load(3) == [("t1", None, None), ("t2", "c2", None), ("t3", "c3", "s3")]
+    empty = TableStore.fresh(spark, "widen")
+    widen_bronze(empty)
+    assert read_bronze(empty).columns[10:] == ["channel", "memo", "device"] and not read_bronze(empty).count()

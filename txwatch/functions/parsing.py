@@ -83,6 +83,18 @@ def quote_json_numbers(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), f"{field_with_number}|({JSON_STRING})", "$1$2$3$2$4")
 
 
+def mark_json_text(c: Column | str) -> Column:
+    """JSON text in which the value of every field that is a string or a number
+    becomes a string led by a colon.
+
+    Parsed as text, such values can then be told from objects, arrays and the
+    words true and false.
+    """
+    content = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+    text_or_number = r'((")%s"\s*+(:)\s*+)(?:"(%s)"|(-?[0-9][0-9.eE+-]*+))' % (content, content)
+    return F.regexp_replace(_col(c), f"{text_or_number}|({JSON_STRING})", "$1$2$3$4$5$2$6")
+
+
 def utc_date(c: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     days = F.floor(F.unix_seconds(_col(c).cast("timestamp")) / F.lit(86400)).cast("int")

@@ -27,6 +27,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Partition column of tables that grow batch by batch.
 BATCH = "batch"
@@ -217,6 +218,13 @@ class TableStore:
         batch = max(self.partitions(table), default=-1) + 1 if self.exists(table) else 0
         self.put(df.withColumn(BATCH, F.lit(batch)), table, BATCH, comment)
 
+    def add_columns(self, table: str, fields: StructType) -> None:
+        """Add those of the fields that a growing table lacks; its rows so far have null there."""
+        known = set(self.read(table).columns)
+        added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields if f.name not in known)
+        if added:
+            self.spark.sql(f"ALTER TABLE {_quote(self.name(table))} ADD COLUMNS ({added})")
+
     def partitions(self, table: str) -> set[int]:
         """Numbers of a growing table's partitions."""
         return {int(row[0].split("=")[1]) for row in self.spark.sql(f"SHOW PARTITIONS {_quote(self.name(table))}").collect()}
