@@ -13,7 +13,7 @@ holds a whole file, however large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.llm.common import stored
@@ -23,9 +23,14 @@ RANGE_BYTES = 1 << 18
 FANOUT = 16
 
 
+def record_digest(payload: Column) -> Column:
+    """SHA-256 of a record's bytes; a null payload has a digest of its own."""
+    return F.coalesce(F.sha2(payload.cast("binary"), 256), F.lit("null"))
+
+
 def record_hashes(records: DataFrame, payload: str = "payload") -> DataFrame:
-    """``file``, ``offset`` and ``digest`` of each record; a null payload has a digest of its own."""
-    return records.select("file", "offset", F.coalesce(F.sha2(F.col(payload).cast("binary"), 256), F.lit("null")).alias("digest"))
+    """``file``, ``offset`` and ``digest`` of each record."""
+    return records.select("file", "offset", record_digest(F.col(payload)).alias("digest"))
 
 
 def merkle_levels(hashes: DataFrame, levels: int, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT) -> DataFrame:
@@ -49,14 +54,19 @@ def _differing(first: DataFrame, second: DataFrame, *key: str) -> DataFrame:
 
 
 def damaged_records(first: DataFrame, second: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT) -> DataFrame:
+    """:func:`differing_records` of replicas that have ``file``, ``offset`` (in bytes) and ``payload``."""
+    return differing_records(record_hashes(first), record_hashes(second), range_bytes, fanout)
+
+
+def differing_records(first: DataFrame, second: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT) -> DataFrame:
     """The records in which two replicas differ: file, offset, both digests and ``damage``.
 
-    Both sides have ``file``, ``offset`` (in bytes) and ``payload``.  ``damage``
+    Both sides have ``file``, ``offset`` (in bytes) and ``digest``.  ``damage``
     is ``changed``, ``missing`` (only the first has the record) or ``added``.
     Rows with a null file or offset can't be placed in a file and are left out.
     Records that repeat in one replica count once.  Two empty replicas agree.
     """
-    sides = [stored(record_hashes(side).filter("file IS NOT NULL AND offset IS NOT NULL").distinct(), "fixity-records") for side in (first, second)]
+    sides = [stored(side.select("file", "offset", "digest").filter("file IS NOT NULL AND offset IS NOT NULL").distinct(), "fixity-records") for side in (first, second)]
     longest = max(side.agg(F.max("offset")).first()[0] or 0 for side in sides)
     levels, ranges = 1, longest // range_bytes + 1
     while ranges > 1:
