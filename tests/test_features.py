@@ -99,3 +99,19 @@ def test_a_busy_second_and_day_are_shared_among_tasks(spark):
         row, upto = got[tid], bisect_right(times, second)
         assert (row.customer_transaction_sequence, row.customer_country_sequence, row.historical_transaction_count) == (place, seen[country], place - 1)
         assert (row.transaction_count_1h, row.transaction_count_24h) == (upto - bisect_left(times, second - 3600), upto - bisect_left(times, second - 86_400))
+
+
+def test_tasks_grow_with_the_rows_and_not_with_the_settings(spark, monkeypatch):
+    """With one shuffle partition set, a small limit of rows a task still shares the rows."""
+    monkeypatch.setattr("txwatch.sources.tables.TASK_ROWS", 50)
+    rows = [(f"t{i:05}", f"c{i % 100}", 1_704_067_200 + i, "EE", 1.0) for i in range(2_000)]
+    df = spark.createDataFrame(rows, "transaction_id string, customer_id string, event_epoch long, country string, amount_eur double")
+    df = df.withColumn("transaction_timestamp", F.timestamp_seconds("event_epoch"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        held = Counter(r.task for r in behavior_features(df, ["transaction_id", "amount_deviation_ratio"]).select(
+            F.spark_partition_id().alias("task")).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(held.values()) == 2_000 and max(held.values()) < 400

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from txwatch.functions.columns import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 from txwatch.functions.parsing import epoch_seconds
 from txwatch.operators.running_median import with_running_median
+from txwatch.sources.tables import cut_lineage, tasks_for
 
 CUSTOMER = "customer_id"
 COUNTRY = "country"
@@ -101,15 +102,15 @@ def _distinct_countries(seconds: int) -> Column:
     return (F.sum("_run_start").over(_seconds_upto(0)) - ended).cast("int")
 
 
-def second_totals(df: DataFrame) -> DataFrame:
+def second_totals(df: DataFrame, tasks: int) -> DataFrame:
     """One row per customer and second: the trailing features, the customer's earlier rows, and those by country.
 
     Needs ``event_epoch``.  ``_earlier_by_country`` lists the countries of the
-    second, null included, with the customer's rows there before it.
+    second, null included, with the customer's rows there before it.  The days
+    are dealt to ``tasks``.
     """
     seconds = df.groupBy(CUSTOMER, EPOCH, COUNTRY).agg(F.count(F.lit(1)).alias("_rows"))
-    parts = seconds.withColumn("_part", F.explode(F.array(_day(), _day() + 1)))
-    # The customer's window comes first, so that one exchange serves all of them.
+    parts = seconds.withColumn("_part", F.explode(F.array(_day(), _day() + 1))).repartition(tasks, CUSTOMER, "_part")
     counted = parts.withColumns({
         "transaction_count_1h": _rows_upto(0) - _rows_upto(-(HOUR + 1)),
         "transaction_count_24h": _rows_upto(0) - _rows_upto(-(DAY + 1)),
@@ -124,13 +125,16 @@ def second_totals(df: DataFrame) -> DataFrame:
         w = Window.partitionBy(*keys).orderBy("_on").rangeBetween(Window.unboundedPreceding, -2)
         return F.coalesce(F.sum("_rows").over(w), F.lit(0))
 
-    days = days.select("_customer", "_on", "_country", before("_customer").alias("_before"), before("_customer", "_country").alias("_before_same"))
-    same_day = (F.col(CUSTOMER) == F.col("_customer")) & (F.col("_part") == F.col("_on")) & F.col(COUNTRY).eqNullSafe(F.col("_country"))
-    by_country = F.struct(COUNTRY, (F.col("_before_same") + F.col("_earlier_same")).alias("rows"))
+    same = F.struct("_country", before("_customer", "_country").alias("rows"))
+    days = days.select("_customer", "_on", before("_customer").alias("_before"), same.alias("_same")).groupBy("_customer", "_on").agg(
+        F.max("_before").alias("_before"), F.collect_list("_same").alias("_before_same"))
+    before_same = F.filter("_before_same", lambda c: c["_country"].eqNullSafe(F.col(COUNTRY)))[0]["rows"]
+    by_country = F.struct(COUNTRY, (before_same + F.col("_earlier_same")).alias("rows"))
     common = ("transaction_count_1h", "transaction_count_24h", "distinct_countries_24h")
-    return counted.join(days, same_day).groupBy(CUSTOMER, EPOCH).agg(
+    # The day is a key of the join and of the groups, so the rows stay where the windows had them.
+    return counted.join(days, (F.col(CUSTOMER) == F.col("_customer")) & (F.col("_part") == F.col("_on"))).groupBy(CUSTOMER, "_part", EPOCH).agg(
         *(F.max(c).alias(c) for c in common), F.max(F.col("_before") + F.col("_earlier")).alias("_earlier"),
-        F.collect_list(by_country).alias("_earlier_by_country"))
+        F.collect_list(by_country).alias("_earlier_by_country")).drop("_part")
 
 
 def with_history(df: DataFrame) -> DataFrame:
@@ -139,14 +143,20 @@ def with_history(df: DataFrame) -> DataFrame:
     The row's 1-based position in the customer's history and among their rows
     with the same country (null is a country), the number of earlier rows, the
     counts of the last hour and day, and the day's distinct countries.  Spark
-    leaves out the windows of columns that the caller does not select.
+    leaves out the windows of columns that the caller does not select.  The rows
+    are stored first, because their number sets the number of tasks.
     """
+    df = cut_lineage(df)
+    tasks = tasks_for(df.sparkSession, df.count())
+
     def place(*keys: str) -> Column:
         return F.row_number().over(Window.partitionBy(CUSTOMER, EPOCH, *keys).orderBy(TIME, F.col(TX_ID).cast("string")))
 
-    placed = df.withColumns({"_place": place(), "_country_place": place(COUNTRY)})
+    placed = df.repartition(tasks, CUSTOMER, EPOCH).withColumns({"_place": place(), "_country_place": place(COUNTRY)})
     same = F.filter("_earlier_by_country", lambda c: c[COUNTRY].eqNullSafe(F.col(COUNTRY)))[0]["rows"]
-    return placed.join(second_totals(df), [CUSTOMER, EPOCH]).select(
+    # Dealt by second again, so that a busy day is shared whichever side of the join is broadcast.
+    totals = second_totals(df, 2 * tasks).repartition(tasks, CUSTOMER, EPOCH)
+    return placed.join(totals, [CUSTOMER, EPOCH]).select(
         *df.columns,
         (F.col("_earlier") + F.col("_place")).alias(SEQUENCE),
         (same + F.col("_country_place")).alias(COUNTRY_SEQUENCE),
@@ -167,7 +177,8 @@ def behavior_features(silver: DataFrame, columns: Iterable[str] = FEATURE_TABLE_
     wanted = set(columns)
     df = with_event_epoch(silver)
     if wanted & set(FEATURE_COLUMNS):
-        df = with_history(df).withColumn("is_new_country", is_new_country(F.col(SEQUENCE), F.col(COUNTRY_SEQUENCE)))
+        needed = wanted | {TX_ID, CUSTOMER, TIME, EPOCH, COUNTRY, AMOUNT}
+        df = with_history(df.select(*(c for c in df.columns if c in needed))).withColumn("is_new_country", is_new_country(F.col(SEQUENCE), F.col(COUNTRY_SEQUENCE)))
     if "amount_deviation_ratio" in wanted:
         df = with_prior_median(df.select(*{*columns, CUSTOMER, AMOUNT, PRIOR_COUNT} - {"amount_deviation_ratio"}))
         df = df.withColumn("amount_deviation_ratio", amount_deviation_ratio(F.col(PRIOR_COUNT), F.col(PRIOR_MEDIAN)))

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.sources.tables import cut_lineage
+from txwatch.sources.tables import cut_lineage, tasks_for
 
 EXACT_ROWS = 2000
 SEGMENTS_PER_E_FOLD = 1000
@@ -73,12 +73,11 @@ def _look_up(amounts: pd.DataFrame, medians: pd.DataFrame) -> pd.DataFrame:
     return medians[["customer", "segment"]].assign(median=values[found])
 
 
-def _segment_medians(history: DataFrame) -> DataFrame:
+def _segment_medians(history: DataFrame, tasks: int) -> DataFrame:
     """``customer, segment, median`` of all rows before each segment of the long histories."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the package
     busy = history.filter(F.col("prior") == EXACT_ROWS).select("customer")
     # A fixed number of tasks: adaptive execution would put a short table back into one.
-    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     dealt = cut_lineage(
         history.join(busy, "customer", "left_semi").repartitionByRange(tasks, "customer", "amount", "prior")
         .select("customer", "segment", "amount", F.spark_partition_id().alias("range")))
@@ -100,17 +99,18 @@ def with_running_median(rows: DataFrame, customer: str, amount: str, prior: str,
     rows = cut_lineage(rows.withColumn("_segment", segment))
     history = rows.select(F.col(customer).alias("customer"), F.col(prior).alias("prior"),
                           F.col(amount).alias("amount"), F.col("_segment").alias("segment"))
+    tasks = tasks_for(rows.sparkSession, rows.count())
     no_busy_customer = rows.filter("_segment >= 0").isEmpty()
-    medians = None if no_busy_customer else _segment_medians(history).select(
+    medians = None if no_busy_customer else _segment_medians(history, tasks).select(
         F.col("customer").alias(customer), F.col("segment").alias("_segment"), F.col("median").alias(name))
     earlier = Window.partitionBy(customer).orderBy(prior).rowsBetween(Window.unboundedPreceding, -1)
     # The quantile summary cannot order NaN, so NaN stands as infinity meanwhile, and infinity as the largest number.
     infinity, largest, nan = (F.lit(x) for x in (float("inf"), sys.float_info.max, float("nan")))
     value = F.when(F.isnan(amount), infinity).when(F.col(amount) == infinity, largest).otherwise(F.col(amount))
-    early = rows.filter("_segment < 0").withColumn(name, F.percentile_approx(value, F.lit(0.5), F.lit(_ACCURACY)).over(earlier))
+    early = rows.filter("_segment < 0").repartition(tasks, customer).withColumn(name, F.percentile_approx(value, F.lit(0.5), F.lit(_ACCURACY)).over(earlier))
     early = early.withColumn(name, F.when(F.col(name) == infinity, nan).when(F.col(name) == largest, infinity)
                              .otherwise(F.col(name)))
     if no_busy_customer:
         return early.drop("_segment")
-    late = rows.filter("_segment >= 0").join(medians, [customer, "_segment"], "left")
+    late = rows.filter("_segment >= 0").repartition(tasks, customer, "_segment").join(medians, [customer, "_segment"], "left")
     return early.unionByName(late).drop("_segment")
