@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,13 @@ def test_large_forests_are_applied_in_blocks_of_trees(spark, sf_small):
     few = nodes.filter("tree_id < 4")
     assert len(forest._tree_blocks(few, 1)[0]) == 4
     assert sorted(forest.score_with_forest(feats, few, most_nodes=1).collect()) == sorted(forest.score_with_forest(feats, few).collect())
+
+
+def test_each_row_ends_at_its_own_leaf_also_beyond_one_block_of_rows():
+    """One tree of a root with two leaves, one of which is a split further down (made up for this test)."""
+    tree = {"feature": np.array([1, -1, 0, -1, -1]), "threshold": np.array([5.0, 0.0, 2.0, 0.0, 0.0]), "left": np.array([1, 0, 3, 0, 0]),
+            "length": np.array([0, 10, 0, 200, 3000]), "roots": np.array([0]), "depth": 2}
+    x = np.array([[i % 5, i % 11] for i in range(2_500)], dtype=float)
+    expected = [10 if b <= 5 else 200 if a <= 2 else 3000 for a, b in x]
+    assert forest.path_length_sums(tree, x).tolist() == expected
+    assert forest.path_length_sums(tree, x[:0]).tolist() == []

@@ -41,6 +41,7 @@ NODE_SCHEMA = "tree_id int, node_id int, feature int, threshold double, n_sample
 # Most nodes that are broadcast at once: 300 full trees of depth 8 are
 # 153,300 nodes, about 5 MB as arrays.
 MAX_BROADCAST_NODES = 2_000_000
+_ROWS_AT_ONCE = 1024
 
 
 def ship_to_executors() -> None:
@@ -171,15 +172,22 @@ def _forest_arrays(nodes: DataFrame) -> dict:
 
 def path_length_sums(forest: dict, x: np.ndarray) -> np.ndarray:
     """Sum over trees of the leaf path length of each row, in 1e-9 units."""
-    rows = np.arange(len(x))[:, None]
-    node = np.repeat(forest["roots"][None, :], len(x), axis=0)
-    for _ in range(forest["depth"]):
-        f = forest["feature"][node]
-        inner = f >= 0
-        right = x[rows, np.where(inner, f, 0)] > forest["threshold"][node]
-        # The right child follows the left one, because nodes are in order of their numbers.
-        node = np.where(inner, forest["left"][node] + right, node)
-    return forest["length"][node].sum(axis=1)
+    leaf = forest["feature"] < 0
+    feature = np.where(leaf, 0, forest["feature"])
+    # No value is above a leaf's threshold, so a row that reached a leaf stays there.
+    left = np.where(leaf, np.arange(len(leaf)), forest["left"])
+    threshold = np.where(leaf, np.inf, forest["threshold"])
+    sums = np.empty(len(x), np.int64)
+    # The arrays of a few rows fit the processor's cache.
+    for start in range(0, len(x), _ROWS_AT_ONCE):
+        rows = x[start:start + _ROWS_AT_ONCE]
+        values, first = rows.ravel(), (np.arange(len(rows)) * x.shape[1])[:, None]
+        node = np.repeat(forest["roots"][None, :], len(rows), axis=0)
+        for _ in range(forest["depth"]):
+            # The right child follows the left one, because nodes are in order of their numbers.
+            node = left.take(node) + (values.take(first + feature.take(node)) > threshold.take(node))
+        sums[start:start + len(rows)] = forest["length"].take(node).sum(axis=1)
+    return sums
 
 
 def score_with_forest(matrix: DataFrame, nodes: DataFrame, cols=FEATURE_COLUMNS,
