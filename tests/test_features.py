@@ -2,12 +2,14 @@ import datetime as dt
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from txwatch.functions.columns import SILVER_COLUMNS
 from txwatch.operators.features import behavior_features, with_history
+from txwatch.operators.whole_history import whole_customers
 from txwatch.plans import features
 
 SILVER = ("transaction_id string, customer_id string, transaction_timestamp timestamp, amount_eur double, "
@@ -115,3 +117,20 @@ def test_tasks_grow_with_the_rows_and_not_with_the_settings(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sum(held.values()) == 2_000 and max(held.values()) < 400
+
+
+def test_short_histories_equal_shared_ones(spark):
+    """A history of one task's work gives the same features as one shared among tasks (made-up rows)."""
+    load = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"t{i}", f"c{i * i % 7}", start + dt.timedelta(seconds=i * i * 7919 % 900_000), float(i * 31 % 97 + 1), "EUR",
+             ("EE", "FI", None, "DE")[i * i % 11 % 4], "CARD_PAYMENT", "NORMAL", load, "/mnt/f.json") for i in range(1500)]
+    df = spark.createDataFrame(rows, SILVER)
+    short, mixed, shared = (sorted(behavior_features(df, busy_rows=most).drop("country").collect()) for most in (1500, 300, 0))
+    assert len(short) == 1500 and short == mixed == shared
+
+
+def test_tables_for_one_task_part_no_customer():
+    batches = [pa.RecordBatch.from_pydict({"customer": list(text)}) for text in ("aab", "bbb", "bbc", "dd", "e")]
+    tables = [t["customer"].to_pylist() for t in whole_customers(batches, "customer", 4)]
+    assert tables == [list("aa"), list("bbbbbb"), list("cdd"), list("e")]

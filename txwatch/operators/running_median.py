@@ -29,14 +29,14 @@ SEGMENTS_PER_E_FOLD = 1000
 _ACCURACY = 10_000
 
 
-def nth_smallest(codes: np.ndarray, ends: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """For each query, the ``rank``-th smallest (from 1) of ``codes[:end]``.
+def nth_smallest(codes: np.ndarray, ends: np.ndarray, ranks: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+    """For each query, the ``rank``-th smallest (from 1) of ``codes[start:end]``; without ``starts``, of ``codes[:end]``.
 
     ``codes`` are integers from 0.  All queries descend together, from the
     highest bit to the lowest, through the codes parted by that bit (a wavelet
     matrix).
     """
-    low, high, found = np.zeros_like(ends), ends, np.zeros_like(ends)
+    low, high, found = np.zeros_like(ends) if starts is None else starts, ends, np.zeros_like(ends)
     for bit in reversed(range(int(codes.max()).bit_length())):
         ones = (codes >> bit) & 1
         zeros = np.concatenate([[0], np.cumsum(1 - ones)])
@@ -46,7 +46,7 @@ def nth_smallest(codes: np.ndarray, ends: np.ndarray, ranks: np.ndarray) -> np.n
         low = np.where(up, zeros[-1] + low - zeros[low], zeros[low])
         high = np.where(up, zeros[-1] + high - zeros[high], zeros[high])
         found |= up.astype(np.int64) << bit
-        codes = codes[np.argsort(ones, kind="stable")]
+        codes = np.concatenate([codes[ones == 0], codes[ones == 1]])
     return found
 
 
