@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +90,29 @@ def test_each_row_ends_at_its_own_leaf_also_beyond_one_block_of_rows():
     expected = [10 if b <= 5 else 200 if a <= 2 else 3000 for a, b in x]
     assert forest.path_length_sums(tree, x).tolist() == expected
     assert forest.path_length_sums(tree, x[:0]).tolist() == []
+
+
+def test_looked_up_leaves_are_those_of_the_walk(monkeypatch):
+    """Trees of one to some 120 leaves, and rows on and beside their thresholds (made up for this test)."""
+    draw = np.random.default_rng(4)
+    names = [f"f{i}" for i in range(3)]
+    trees = [forest._grow_tree(pd.DataFrame(draw.integers(0, 40, (size, 3)), columns=names).assign(tree_id=t, slot=range(size)), names, 7, 8)
+             for t, size in enumerate([1, 2, 3, 200] + [30] * 40 + [250])]
+    nodes = pd.concat(trees).sort_values(["tree_id", "node_id"]).reset_index(drop=True)
+    place = {key: i for i, key in enumerate(zip(nodes["tree_id"], nodes["node_id"]))}
+    inner = nodes["feature"].notna().to_numpy()
+    arrays = {"feature": nodes["feature"].fillna(-1).to_numpy(np.int64), "threshold": nodes["threshold"].fillna(0.0).to_numpy(float),
+              "left": np.array([place.get((t, 2 * n + 1), 0) for t, n in zip(nodes["tree_id"], nodes["node_id"])]),
+              "length": nodes["path_length"].fillna(0).to_numpy(np.int64), "roots": np.flatnonzero(nodes["node_id"] == 0), "depth": 8}
+    x = np.vstack([draw.integers(-1, 42, (1500, 3)), draw.choice(arrays["threshold"][inner], (1500, 3))]).astype(float)
+    found = forest.path_length_sums(arrays, x).tolist()
+    assert forest._leaf_places(arrays)[1].max() > 64
+    monkeypatch.setattr(forest, "_MOST_LEAVES", 0)
+    assert forest.path_length_sums(arrays, x).tolist() == found
+
+
+def test_columns_to_keep_stay_beside_the_scores(spark):
+    m = _matrix(spark, [(f"r{i}", "NORMAL", float(i), 1.0, 1.0, 0.0, 1.0) for i in range(4)])
+    nodes = forest.fit_isolation_forest(m, seed=7)
+    scores = forest.score_with_forest(m.withColumn("place", F.substring("transaction_id", 2, 1)), nodes, keep=("place",))
+    assert {(r.transaction_id, r.place) for r in scores.collect()} == {(f"r{i}", str(i)) for i in range(4)}

@@ -7,7 +7,7 @@ by tree.  Every random choice comes from a hash of (seed, tree, node,
 purpose), so the same seed and data give identical trees on any cluster.
 
 The forest is a small table of nodes (at most trees x 511 rows).  Scoring
-broadcasts the nodes as arrays and walks all trees for a whole Arrow batch of
+broadcasts the nodes as arrays and finds the leaves of a whole Arrow batch of
 rows at once with NumPy inside ``mapInPandas``; the rows themselves are never
 shuffled.  A forest too large for one broadcast is applied in blocks of trees.
 """
@@ -15,6 +15,8 @@ shuffled.  A forest too large for one broadcast is applied in blocks of trees.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -42,6 +44,11 @@ NODE_SCHEMA = "tree_id int, node_id int, feature int, threshold double, n_sample
 # 153,300 nodes, about 5 MB as arrays.
 MAX_BROADCAST_NODES = 2_000_000
 _ROWS_AT_ONCE = 1024
+# Trees whose leaves are looked up together, and the largest tree and forest for
+# that: their tables take some 100 MB at most.
+_TREES_AT_ONCE = 32
+_MOST_LEAVES = 256
+_MOST_NODES = 200_000
 
 
 def ship_to_executors() -> None:
@@ -170,8 +177,8 @@ def _forest_arrays(nodes: DataFrame) -> dict:
             "roots": np.flatnonzero(node == 0), "depth": int(depth.max())}
 
 
-def path_length_sums(forest: dict, x: np.ndarray) -> np.ndarray:
-    """Sum over trees of the leaf path length of each row, in 1e-9 units."""
+def _walked_path_length_sums(forest: dict, x: np.ndarray) -> np.ndarray:
+    """Sum over trees of the leaf path length of each row, by walking trees of any size."""
     leaf = forest["feature"] < 0
     feature = np.where(leaf, 0, forest["feature"])
     # No value is above a leaf's threshold, so a row that reached a leaf stays there.
@@ -190,9 +197,99 @@ def path_length_sums(forest: dict, x: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _leaf_places(forest: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the number of the first leaf below it, in order within its tree, and how many leaves are below it."""
+    left, leaf = forest["left"], forest["feature"] < 0
+    levels, first, count = [forest["roots"]], np.zeros(len(leaf), np.int64), leaf.astype(np.int64)
+    while len(levels[-1]):
+        inner = levels[-1][~leaf[levels[-1]]]
+        levels[-1] = inner
+        levels.append(np.concatenate([left[inner], left[inner] + 1]))
+    for inner in reversed(levels):
+        count[inner] = count[left[inner]] + count[left[inner] + 1]
+    for inner in levels:
+        first[left[inner]] = first[inner]
+        first[left[inner] + 1] = first[inner] + count[left[inner]]
+    return first, count
+
+
+def _without(first: np.ndarray, count: np.ndarray, words: int) -> np.ndarray:
+    """For each range of leaves, all bits but those of the range."""
+    starts = 64 * np.arange(words)
+    low, high = (np.clip(edge[:, None] - starts, 0, 64).astype(np.uint64) for edge in (first, first + count))
+    upto = np.array([(1 << bit) - 1 for bit in range(65)], np.uint64)
+    return ~(upto[high] ^ upto[low])
+
+
+def _leaf_tables(forest: dict, first: np.ndarray, count: np.ndarray, trees: slice) -> tuple[list, np.ndarray]:
+    """Where rows can end by each feature alone, as one bit for each leaf of the trees, and the path lengths by bit.
+
+    For a feature: its thresholds in order, and a row of bits for each gap between them.
+    """
+    begin = forest["roots"][trees]
+    stop = forest["roots"][trees.stop] if trees.stop < len(forest["roots"]) else len(first)
+    words = -(-count[begin] // 64)
+    base = np.repeat(64 * (np.cumsum(words) - words), np.diff([*begin, stop]))
+    nodes, total = np.arange(begin[0], stop), int(words.sum())
+    place = np.zeros(len(first), np.int64)
+    place[nodes] = first[nodes] + base
+    tables = []
+    for feature in np.unique(forest["feature"][nodes]):
+        if feature >= 0:
+            own = nodes[forest["feature"][nodes] == feature]
+            own = own[np.argsort(forest["threshold"][own])]
+            left, every = forest["left"][own], np.full((1, total), ~np.uint64(0))
+            above = np.bitwise_and.accumulate(np.vstack([every, _without(place[left], count[left], total)]))
+            upto = np.bitwise_and.accumulate(np.vstack([every, _without(place[left + 1], count[left + 1], total)[::-1]]))[::-1]
+            tables.append((feature, forest["threshold"][own], above & upto))
+    leaves = nodes[forest["feature"][nodes] < 0]
+    # A word with one bit set is a power of two, whose exponent as a double is 1,023 more than the bit's place.
+    lengths = np.zeros((total, 1023 + 64), np.int64)
+    lengths[place[leaves] // 64, 1023 + place[leaves] % 64] = forest["length"][leaves]
+    # No leaf stands for the bits that a tree leaves over.
+    used = np.zeros(total * 64, bool)
+    used[place[leaves]] = True
+    mask = np.packbits(used, bitorder="little").view(np.uint64)
+    return [(f, t, bits & mask) for f, t, bits in tables] or [(0, np.empty(0), mask[None, :])], lengths
+
+
+def path_length_finder(forest: dict) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for the sum over trees of the leaf path length of each row, in 1e-9 units.
+
+    Each feature alone leaves some leaves of a tree possible, and all together
+    leave one.  So a row needs one search and one table row for each feature.
+    """
+    first, count = _leaf_places(forest)
+    if len(count) > _MOST_NODES or count.max() > _MOST_LEAVES:
+        return partial(_walked_path_length_sums, forest)
+    blocks = [_leaf_tables(forest, first, count, slice(tree, tree + _TREES_AT_ONCE))
+              for tree in range(0, len(forest["roots"]), _TREES_AT_ONCE)]
+
+    def find(x: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(x), np.int64)
+        for tables, lengths in blocks:
+            offsets = np.arange(len(lengths)) * lengths.shape[1]
+            gaps = [np.searchsorted(thresholds, x[:, feature]) for feature, thresholds, _ in tables]
+            for start in range(0, len(x), _ROWS_AT_ONCE):
+                rows = slice(start, start + _ROWS_AT_ONCE)
+                ends = tables[0][2].take(gaps[0][rows], axis=0)
+                for gap, (_, _, bits) in zip(gaps[1:], tables[1:]):
+                    ends &= bits.take(gap[rows], axis=0)
+                exponents = ends.astype(np.float64).view(np.int64) >> 52
+                sums[rows] += lengths.take(exponents + offsets).sum(axis=1)
+        return sums
+
+    return find
+
+
+def path_length_sums(forest: dict, x: np.ndarray) -> np.ndarray:
+    """Sum over trees of the leaf path length of each row, in 1e-9 units."""
+    return path_length_finder(forest)(x)
+
+
 def score_with_forest(matrix: DataFrame, nodes: DataFrame, cols=FEATURE_COLUMNS,
-                      id_col: str = "transaction_id", most_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
-    """``transaction_id, anomaly_score_raw``: 2^(-mean path length / c(psi)).
+                      id_col: str = "transaction_id", most_nodes: int = MAX_BROADCAST_NODES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``transaction_id``, the columns to ``keep``, and ``anomaly_score_raw``: 2^(-mean path length / c(psi)).
 
     A forest of more than ``most_nodes`` nodes is applied in blocks of trees, one
     after the other, and each row's path lengths are added up.
@@ -201,20 +298,21 @@ def score_with_forest(matrix: DataFrame, nodes: DataFrame, cols=FEATURE_COLUMNS,
     ship_to_executors()
     blocks, n_trees, psi = _tree_blocks(nodes, most_nodes)
     norm = average_path_length(psi)
-    rows = matrix.select(F.col(id_col).cast("string").alias("transaction_id"), *[finite_or_zero(F.col(c)).alias(c) for c in cols],
+    rows = matrix.select(F.col(id_col).cast("string").alias("transaction_id"), *keep, *[finite_or_zero(F.col(c)).alias(c) for c in cols],
                          F.lit(0).cast("long").alias("_length"))
 
     def walk(shared, kept: list[str]):
         def add(batches):
+            find = path_length_finder(shared.value)
             for pdf in batches:
-                pdf["_length"] += path_length_sums(shared.value, pdf[cols].to_numpy(dtype=float))
+                pdf["_length"] += find(pdf[cols].to_numpy(dtype=float))
                 yield pdf[kept]
 
         return add
 
     for block, (first, last) in enumerate(blocks, 1):
         shared = matrix.sparkSession.sparkContext.broadcast(_forest_arrays(nodes.filter(F.col("tree_id").between(first, last))))
-        kept = rows.columns if block < len(blocks) else ["transaction_id", "_length"]
+        kept = rows.columns if block < len(blocks) else ["transaction_id", *keep, "_length"]
         rows = rows.mapInPandas(walk(shared, kept), rows.select(kept).schema)
         if block < len(blocks):
             # One block of trees at a time is held by the executors.
@@ -222,7 +320,7 @@ def score_with_forest(matrix: DataFrame, nodes: DataFrame, cols=FEATURE_COLUMNS,
             shared.destroy()
     mean = F.col("_length") / (n_trees * PATH_UNITS)
     score = F.pow(F.lit(2.0), -mean / norm) if norm else F.lit(0.5)
-    return rows.select("transaction_id", score.alias("anomaly_score_raw"))
+    return rows.select("transaction_id", *keep, score.alias("anomaly_score_raw"))
 
 
 __all__ = [
