@@ -72,7 +72,8 @@ def _repair_features(store: TableStore, silver: DataFrame, customers: DataFrame,
     ids = changed.select("customer_id")
     fresh = behavior_features(silver.join(ids, "customer_id", "left_semi")).withColumn(BUCKET, customer_bucket(buckets))
     kept = store.read(FEATURES).filter(F.col(BUCKET).isin(touched)).join(ids, "customer_id", "left_anti")
-    store.rewrite(fresh.unionByName(kept.select(*fresh.columns)), FEATURES, BUCKET, touched)
+    # Without rebalancing, every task would write a file for each bucket.
+    store.rewrite(fresh.unionByName(kept.select(*fresh.columns)).hint("rebalance", BUCKET), FEATURES, BUCKET, touched)
 
 
 def build_by_load_day(store: TableStore, records: DataFrame, buckets: int = CUSTOMER_BUCKETS) -> None:
