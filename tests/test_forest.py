@@ -104,6 +104,10 @@ def test_looked_up_leaves_are_those_of_the_walk(monkeypatch):
     arrays = {"feature": nodes["feature"].fillna(-1).to_numpy(np.int64), "threshold": nodes["threshold"].fillna(0.0).to_numpy(float),
               "left": np.array([place.get((t, 2 * n + 1), 0) for t, n in zip(nodes["tree_id"], nodes["node_id"])]),
               "length": nodes["path_length"].fillna(0).to_numpy(np.int64), "roots": np.flatnonzero(nodes["node_id"] == 0), "depth": 8}
+    # An inner node that lost its feature is a leaf, and the nodes below it are out of reach.
+    lost = place[3, 2]
+    assert inner[lost]
+    arrays["feature"][lost], arrays["left"][lost], arrays["length"][lost] = -1, 0, 5
     x = np.vstack([draw.integers(-1, 42, (1500, 3)), draw.choice(arrays["threshold"][inner], (1500, 3))]).astype(float)
     found = forest.path_length_sums(arrays, x).tolist()
     assert forest._leaf_places(arrays)[1].max() > 64

@@ -198,10 +198,14 @@ def _walked_path_length_sums(forest: dict, x: np.ndarray) -> np.ndarray:
 
 
 def _leaf_places(forest: dict) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the number of the first leaf below it, in order within its tree, and how many leaves are below it."""
+    """For each node, the number of the first leaf below it, in order within its tree, and how many leaves are below it.
+
+    Nodes that can't be reached from a root have none.
+    """
     left, leaf = forest["left"], forest["feature"] < 0
-    levels, first, count = [forest["roots"]], np.zeros(len(leaf), np.int64), leaf.astype(np.int64)
+    levels, first, count = [forest["roots"]], np.zeros(len(leaf), np.int64), np.zeros(len(leaf), np.int64)
     while len(levels[-1]):
+        count[levels[-1]] = 1
         inner = levels[-1][~leaf[levels[-1]]]
         levels[-1] = inner
         levels.append(np.concatenate([left[inner], left[inner] + 1]))
@@ -233,6 +237,7 @@ def _leaf_tables(forest: dict, first: np.ndarray, count: np.ndarray, trees: slic
     nodes, total = np.arange(begin[0], stop), int(words.sum())
     place = np.zeros(len(first), np.int64)
     place[nodes] = first[nodes] + base
+    nodes = nodes[count[nodes] > 0]
     tables = []
     for feature in np.unique(forest["feature"][nodes]):
         if feature >= 0:
