@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, frame_diff
 from txwatch.functions.columns import FEATURE_COLUMNS
 from txwatch.operators import alerts, cleaning, evaluation, forest
-from txwatch.operators.features import behavior_features
+from txwatch.operators.features import behavior_features, features_by_run
 from txwatch.operators.ranking import with_group_ranks, with_running_sum
 from txwatch.plans import audit, backfill, model, rollback
 from txwatch.plans import evaluation as evaluation_jobs
@@ -64,6 +64,22 @@ def test_a_backfilled_queue_equals_one_made_on_the_day(spark, sf_small):
         assert not frame_diff(queue.drop(columns="scored_at"), expected, [alerts.RANK])
 
 
+def test_runs_that_found_the_same_features_share_a_row(spark):
+    """Only the late row, first seen by the last run, changes what the runs before it found."""
+    day = lambda d: dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+    rows = [(f"t{d}", "A", day(d), 10.0 * d, "EE", seen) for d, seen in ((1, 0), (3, 0), (5, 0), (10, 0), (20, 1), (9, 2))]
+    rows += [("other", "B", day(1), 5.0, None, 0), ("unseen", "B", day(2), 5.0, None, 3)]
+    silver = spark.createDataFrame(rows, "transaction_id string, customer_id string, transaction_timestamp timestamp, amount_eur double, "
+                                         "country string, seen int")
+    for busy_rows, spans in ((10, {("t10", 0, 1), ("t10", 2, 2), ("t20", 1, 1), ("t20", 2, 2), ("t9", 2, 2), ("other", 0, 2),
+                                   ("t1", 0, 2), ("t3", 0, 2), ("t5", 0, 2)}), (3, None)):
+        got = features_by_run(silver, "seen", 3, busy_rows).collect()
+        assert spans is None or {(r.transaction_id, r.first_run, r.last_run) for r in got} == spans and len(got) == len(spans)
+        for run in range(3):
+            then = behavior_features(silver.filter(F.col("seen") <= run), ["transaction_id", *FEATURE_COLUMNS]).collect()
+            assert sorted(tuple(r) for r in then) == sorted((r.transaction_id, *r[3:]) for r in got if r.first_run <= run <= r.last_run)
+
+
 def test_a_new_forest_is_used_only_if_it_ranks_better(spark):
     """Anomalies have large amounts; the saved forests know nothing, or all that is needed."""
     rows = [(f"t{i}", dt.date(2024, 1 + i % 2, 1), None if i % 20 < 2 else "NORMAL", 30.0 + i if i % 20 < 2 else 1.0 + i % 7 / 10)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from txwatch.functions.columns import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 from txwatch.functions.parsing import epoch_seconds
 from txwatch.operators.running_median import with_running_median
-from txwatch.operators.whole_history import DAY, HOUR, with_whole_history
+from txwatch.operators.whole_history import DAY, HOUR, with_history_by_run, with_whole_history
 from txwatch.sources.tables import cut_lineage, tasks_for
 
 CUSTOMER = "customer_id"
@@ -169,19 +169,55 @@ def with_history(df: DataFrame) -> DataFrame:
     )
 
 
-def with_history_and_median(df: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
-    """Add the columns of :func:`with_history` and the median of the customer's earlier amounts."""
-    df = cut_lineage(df.dropna(subset=[CUSTOMER, EPOCH]))
+def parted_by_history(df: DataFrame, busy_rows: int = BUSY_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of customers with up to ``busy_rows`` rows, and those of busier ones, if there are any; ``df`` is stored."""
     sizes = df.groupBy(CUSTOMER).count()
     # Few customers are busy: each has more than ``busy_rows`` rows.
     busy = cut_lineage(sizes.filter(F.col("count") > busy_rows).select(CUSTOMER))
-    order = [F.col(TIME), F.col(TX_ID).cast("string")]
-    short = df if busy.isEmpty() else df.join(F.broadcast(busy), CUSTOMER, "left_anti").select(df.columns)
-    whole = with_whole_history(short, tasks_for(df.sparkSession, df.count()), CUSTOMER, order, EPOCH, COUNTRY, AMOUNT)
-    if short is df:
-        return whole
-    shared = with_prior_median(with_history(df.join(F.broadcast(busy), CUSTOMER, "left_semi").select(df.columns)))
-    return whole.unionByName(shared)
+    if busy.isEmpty():
+        return df, None
+    short, shared = (df.join(F.broadcast(busy), CUSTOMER, how).select(df.columns) for how in ("left_anti", "left_semi"))
+    return short, shared
+
+
+def _in_order() -> list[Column]:
+    return [F.col(TIME), F.col(TX_ID).cast("string")]
+
+
+def with_history_and_median(df: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Add the columns of :func:`with_history` and the median of the customer's earlier amounts."""
+    df = cut_lineage(df.dropna(subset=[CUSTOMER, EPOCH]))
+    short, shared = parted_by_history(df, busy_rows)
+    whole = with_whole_history(short, tasks_for(df.sparkSession, df.count()), CUSTOMER, _in_order(), EPOCH, COUNTRY, AMOUNT)
+    return whole if shared is None else whole.unionByName(with_prior_median(with_history(shared)))
+
+
+def _with_features(history: DataFrame) -> DataFrame:
+    return history.withColumns({
+        "amount_deviation_ratio": amount_deviation_ratio(F.col(PRIOR_COUNT), F.col(PRIOR_MEDIAN)),
+        "is_new_country": is_new_country(F.col(SEQUENCE), F.col(COUNTRY_SEQUENCE))})
+
+
+def features_by_run(silver: DataFrame, seen: str, runs: int, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """The five features as each of several runs saw them: ``transaction_id, first_run, last_run`` and the features.
+
+    Runs are numbered from 0.  A run sees the rows whose ``seen`` is at most its
+    number.  Runs that found the same features share a row, so there are far fewer rows
+    than pairs of a run and a transaction.  Only busy customers have one history for each run.
+    """
+    rows = with_event_epoch(silver).select(TX_ID, CUSTOMER, TIME, EPOCH, COUNTRY, AMOUNT, F.col(seen).cast("int").alias("_seen"))
+    rows = cut_lineage(rows.filter(F.col("_seen") < runs))
+    short, shared = parted_by_history(rows, busy_rows)
+    history = with_history_by_run(short, tasks_for(rows.sparkSession, rows.count()), CUSTOMER, _in_order(), EPOCH, COUNTRY, AMOUNT,
+                                  "_seen", runs, MIN_HISTORY)
+    columns = [TX_ID, "first_run", "last_run", *FEATURE_COLUMNS]
+    found = _with_features(history).select(columns)
+    if shared is None:
+        return found
+    # The run leads the customer's id, so that runs never share a history.
+    each = shared.withColumn("first_run", F.explode(F.sequence("_seen", F.lit(runs - 1)))).withColumn("last_run", F.col("first_run"))
+    each = each.withColumn(CUSTOMER, F.concat("first_run", F.lit(":"), CUSTOMER))
+    return found.unionByName(_with_features(with_prior_median(with_history(each.drop("_seen")))).select(columns))
 
 
 def behavior_features(silver: DataFrame, columns: Iterable[str] = FEATURE_TABLE_COLUMNS,
@@ -198,7 +234,5 @@ def behavior_features(silver: DataFrame, columns: Iterable[str] = FEATURE_TABLE_
     df = with_event_epoch(silver)
     if wanted & set(FEATURE_COLUMNS):
         needed = wanted | {TX_ID, CUSTOMER, TIME, EPOCH, COUNTRY, AMOUNT}
-        df = with_history_and_median(df.select(*(c for c in df.columns if c in needed)), busy_rows).withColumns({
-            "amount_deviation_ratio": amount_deviation_ratio(F.col(PRIOR_COUNT), F.col(PRIOR_MEDIAN)),
-            "is_new_country": is_new_country(F.col(SEQUENCE), F.col(COUNTRY_SEQUENCE))})
+        df = _with_features(with_history_and_median(df.select(*(c for c in df.columns if c in needed)), busy_rows))
     return df.select(*columns)

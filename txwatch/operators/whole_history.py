@@ -110,25 +110,75 @@ def history_columns(customer: np.ndarray, country: np.ndarray, second: np.ndarra
     return [sequence, country_sequence, sequence - 1, hour, day, countries]
 
 
+def _with_history_columns(table: pa.Table, columns: list[np.ndarray], medians: np.ndarray, found: np.ndarray) -> pa.Table:
+    for field, values in zip(HISTORY, columns):
+        table = table.append_column(field.name, pa.array(values, pa.int32() if field.dataType == IntegerType() else pa.int64()))
+    return table.append_column(HISTORY[-1].name, pa.array(medians, pa.float64(), mask=~found))
+
+
+def _dealt(df: DataFrame, tasks: int, customer: str, order: list) -> DataFrame:
+    for name in (__name__, nth_smallest.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[name])  # executors need not have the package
+    # Hashes first: ids often begin alike, which makes them slow to compare.
+    return df.repartition(tasks, customer).sortWithinPartitions(F.xxhash64(customer), customer, *order)
+
+
 def with_whole_history(df: DataFrame, tasks: int, customer: str, order: list, second: str, country: str, amount: str) -> DataFrame:
     """Add the columns of ``HISTORY``; each customer's rows must fit one task.
 
     ``order`` sorts a customer's rows and ``second`` is the time in whole seconds.
     """
-    for name in (__name__, nth_smallest.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[name])  # executors need not have the package
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_customers(batches, customer):
             customers = _codes(table[customer])
             columns = history_columns(customers, _codes(table[country]), table[second].to_numpy())
             medians, found = earlier_medians(_firsts(_changes(customers)), table[amount].to_numpy(),
                                              table[amount].is_valid().to_numpy())
-            for field, values in zip(HISTORY, columns):
-                kind = pa.int32() if field.dataType == IntegerType() else pa.int64()
-                table = table.append_column(field.name, pa.array(values, kind))
-            yield from table.append_column(HISTORY[-1].name, pa.array(medians, pa.float64(), mask=~found)).to_batches()
+            yield from _with_history_columns(table, columns, medians, found).to_batches()
 
-    # Hashes first: ids often begin alike, which makes them slow to compare.
-    dealt = df.repartition(tasks, customer).sortWithinPartitions(F.xxhash64(customer), customer, *order)
-    return dealt.mapInArrow(add, StructType([*df.schema.fields, *HISTORY]))
+    return _dealt(df, tasks, customer, order).mapInArrow(add, StructType([*df.schema.fields, *HISTORY]))
+
+
+def histories_by_run(customer: np.ndarray, country: np.ndarray, second: np.ndarray, amounts: np.ndarray, seen: np.ndarray,
+                     runs: int, min_history: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of rows, the first and last run that saw them so, and the columns of ``HISTORY`` then.
+
+    A run sees the rows whose ``seen`` is at most its number.  A row comes again
+    only after a run in which its features may have changed: those depend on the
+    medians and counts, but on the row's own place only near its start.
+    """
+    since, held, telling = np.full(len(seen), -1), np.zeros((len(seen), len(HISTORY) + 1)), np.zeros((len(seen), 6))
+    for run in np.unique(seen):
+        rows = np.flatnonzero(np.isin(customer, customer[seen == run]) & (seen <= run))
+        columns = history_columns(customer[rows], country[rows], second[rows])
+        medians, found = earlier_medians(_firsts(_changes(customer[rows])), amounts[rows], np.ones(len(rows), bool))
+        sequence, country_sequence, _, hour, day, countries = columns
+        tells = np.column_stack([np.minimum(sequence, min_history + 1), country_sequence == 1, hour, day, countries, medians])
+        new = (tells != telling[rows]).any(axis=1) | (since[rows] < 0)
+        changed = rows[new]
+        ended = changed[since[changed] >= 0]
+        yield ended, since[ended], np.full(len(ended), run - 1), held[ended]
+        since[changed], telling[changed] = run, tells[new]
+        held[changed] = np.column_stack([*columns, medians, found])[new]
+    yield np.arange(len(seen)), since, np.full(len(seen), runs - 1), held
+
+
+def with_history_by_run(df: DataFrame, tasks: int, customer: str, order: list, second: str, country: str, amount: str,
+                        seen: str, runs: int, min_history: int) -> DataFrame:
+    """Add the columns of ``HISTORY`` as each of the ``runs`` saw them, with the ``first_run`` and ``last_run`` that did.
+
+    Runs are numbered from 0, and ``seen`` is the first that saw a row.  Each
+    customer's rows must fit one task.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_customers(batches, customer):
+            arrays = _codes(table[customer]), _codes(table[country]), *(table[c].to_numpy() for c in (second, amount, seen))
+            for places, first, last, held in histories_by_run(*arrays, runs, min_history):
+                part = table.take(pa.array(places))
+                for name, values in (("first_run", first), ("last_run", last)):
+                    part = part.append_column(name, pa.array(values, pa.int32()))
+                columns = [held[:, i].astype(np.int64) for i in range(len(HISTORY) - 1)]
+                yield from _with_history_columns(part, columns, held[:, -2], held[:, -1] > 0).to_batches()
+
+    spans = [StructField(name, IntegerType()) for name in ("first_run", "last_run")]
+    return _dealt(df, tasks, customer, order).mapInArrow(add, StructType([*df.schema.fields, *spans, *HISTORY]))
