@@ -65,3 +65,14 @@ def test_dedupe_keeps_one_row_per_id(spark, sf_small):
     s = silver.silver(spark, sf_small)
     assert s.count() == s.select("transaction_id").distinct().count()
     assert s.filter(F.col("amount_eur") <= 0).count() == 0
+
+
+def test_no_task_sorts_many_more_rows_than_it_should(spark):
+    """One id has half of all rows; it is shared among tasks, and each id still keeps its first copy."""
+    rows = spark.range(8000).select(
+        F.when(F.col("id") % 2 == 0, "").otherwise((F.col("id") % 1999).cast("string")).alias("transaction_id"),
+        *(F.lit(None).cast("string").alias(c) for c in cleaning.COPY_ORDER[1:]), (8000 - F.col("id")).alias("ingested_at"))
+    kept = cleaning.dedupe_by_key(rows.coalesce(1), task_rows=500)
+    assert {r.transaction_id: r.ingested_at for r in kept.collect()} == {
+        r.transaction_id: r.first for r in rows.groupBy("transaction_id").agg(F.min("ingested_at").alias("first")).collect()}
+    assert kept.rdd.getNumPartitions() >= 8000 // 500

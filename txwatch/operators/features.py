@@ -110,10 +110,10 @@ def second_totals(df: DataFrame, tasks: int) -> DataFrame:
     """One row per customer and second: the trailing features, the customer's earlier rows, and those by country.
 
     Needs ``event_epoch``.  ``_earlier_by_country`` lists the countries of the
-    second, null included, with the customer's rows there before it.  The days
-    are dealt to ``tasks``.
+    second, null included, with the customer's rows there before it.  The seconds
+    and then the days are dealt to ``tasks``.
     """
-    seconds = df.groupBy(CUSTOMER, EPOCH, COUNTRY).agg(F.count(F.lit(1)).alias("_rows"))
+    seconds = df.repartition(tasks, CUSTOMER, EPOCH).groupBy(CUSTOMER, EPOCH, COUNTRY).agg(F.count(F.lit(1)).alias("_rows"))
     parts = seconds.withColumn("_part", F.explode(F.array(_day(), _day() + 1))).repartition(tasks, CUSTOMER, "_part")
     counted = parts.withColumns({
         "transaction_count_1h": _rows_upto(0) - _rows_upto(-(HOUR + 1)),

@@ -77,9 +77,10 @@ def _segment_medians(history: DataFrame, tasks: int) -> DataFrame:
     """``customer, segment, median`` of all rows before each segment of the long histories."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the package
     busy = history.filter(F.col("prior") == EXACT_ROWS).select("customer")
+    # Few customers have so many rows; joined by a shuffle, one task would sort all rows of the busiest.
     # A fixed number of tasks: adaptive execution would put a short table back into one.
     dealt = cut_lineage(
-        history.join(busy, "customer", "left_semi").repartitionByRange(tasks, "customer", "amount", "prior")
+        history.join(F.broadcast(busy), "customer", "left_semi").repartitionByRange(tasks, "customer", "amount", "prior")
         .select("customer", "segment", "amount", F.spark_partition_id().alias("range")))
     located = dealt.groupBy("customer", "segment", "range").count().groupBy("customer").applyInPandas(
         _locate, "customer string, segment int, range int, rank long")
