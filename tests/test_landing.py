@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txwatch.operators.quality import json_field_inventory, malformed_lines
-from txwatch.sources.landing import further_fields, landed_records, load_landed_files, read_bronze, widen_bronze
+from txwatch.sources.landing import BRONZE_COLUMNS, adopt_bronze, further_fields, landed_records, load_landed_files, read_bronze, widen_bronze
 from txwatch.sources.tables import TableStore
 
 # Made-up landed lines and the (transaction_id, customer_id, amount_eur) expected
@@ -34,6 +34,22 @@ def test_fields_keep_text_as_written(spark):
     assert [(r.transaction_id, r.customer_id, r.amount_eur) for r in rows] == expected
 
 
+def test_a_line_is_parsed_once_for_all_fields(spark, capsys):
+    lines = spark.createDataFrame([("{}", "file:/land/root/a.json")], "value string, file_path string")
+    landed_records(lines, "/land/root").explain()
+    assert capsys.readouterr().out.count("from_json(") == 2  # as sent, and with numbers as written
+
+
+def test_adopted_records_are_shared_among_files(spark):
+    store = TableStore.fresh(spark, "adopted")
+    records = spark.range(1000).select(*(F.col("id").cast("string").alias(c) for c in BRONZE_COLUMNS[:-1]),
+                                       F.timestamp_seconds("id").alias("ingested_at")).coalesce(1)
+    adopt_bronze(store, records)
+    adopted = read_bronze(store)
+    assert len(adopted.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert sorted(adopted.collect()) == sorted(records.select(*BRONZE_COLUMNS).collect())
+
+
 def test_audits_accept_only_whole_objects(spark):
     landed = spark.createDataFrame([("f", i, v) for i, (v, _) in enumerate(LINES)],
                                    "file_path string, line_no int, body string")
